@@ -21,7 +21,7 @@ BLANKS = " \t"
 # the end of the line, or else any run of non-comma characters.  Possessive
 # quantifiers keep the Java regex engine from backtracking on long notes.
 _FIELD = r'[ \t]*"(?:[^"\\]++|\\.)*+"[ \t]*(?=,|$)|[^,]*+'
-_QUOTED = r'^[ \t]*"(?:[^"\\]++|\\.)*+"[ \t]*$'
+QUOTED = r'^[ \t]*"(?:[^"\\]++|\\.)*+"[ \t]*$'
 _QUOTED_INNER = r'^[ \t]*"(.*)"[ \t]*$'
 
 
@@ -48,7 +48,7 @@ def raw_tokens(line: Column | str) -> Column:
 def unquote(token: Column) -> Column:
     """Strip the quotes of a quoted token and resolve ``\\"`` escapes."""
     inner = F.regexp_extract(token, _QUOTED_INNER, 1)
-    return F.when(token.rlike(_QUOTED), F.replace(inner, F.lit('\\"'), F.lit('"'))).otherwise(
+    return F.when(token.rlike(QUOTED), F.replace(inner, F.lit('\\"'), F.lit('"'))).otherwise(
         token
     )
 
@@ -69,10 +69,12 @@ def fields(line: Column | str) -> Column:
 def unquoted_fields(line: Column | str) -> Column:
     """Array of field values with quotes removed but padding kept.
 
-    Unquoted empty fields are null, as an untrimmed CSV read gives them.
+    A quoted value is the text between its quotes; an unquoted value keeps
+    all its whitespace, and an empty one is null.
     """
     return F.transform(
-        raw_tokens(line), lambda t: F.nullif(unquote(t), F.lit(""))
+        raw_tokens(line),
+        lambda t: F.when(t.rlike(QUOTED), unquote(t)).otherwise(F.nullif(t, F.lit(""))),
     )
 
 
