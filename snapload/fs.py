@@ -55,3 +55,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     mkdirs(spark, path)
     return path
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it is missing)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
