@@ -52,17 +52,32 @@ def load_duration_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Write-duration distribution per A/B pair over successful loads.
 
     Percentiles are nearest-rank: the smallest duration with at least that
-    share of durations at or below it (``percentile_disc``).
+    share of durations at or below it.
     """
     d = _durations(history(spark, tables))
-    return d.groupBy("pair").agg(
+    # Nearest rank from counts per distinct duration: the running count over
+    # distinct values reaches q * n first at the percentile (exact integers).
+    per_value = (
+        d.where(F.col("duration_ms").isNotNull())
+        .groupBy("pair", "duration_ms")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    w = Window.partitionBy("pair").orderBy("duration_ms").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_value.withColumn("cum", F.sum("c").over(w)).withColumn(
+        "n", F.sum("c").over(Window.partitionBy("pair"))
+    )
+    ranks = cum.groupBy("pair").agg(
+        F.min(F.when(F.col("cum") * 100 >= F.col("n") * 50, F.col("duration_ms"))).alias("p50_ms"),
+        F.min(F.when(F.col("cum") * 100 >= F.col("n") * 95, F.col("duration_ms"))).alias("p95_ms"),
+    )
+    # A success without a finish time has no duration: it counts as a load only.
+    stats = d.groupBy("pair").agg(
         F.count(F.lit(1)).alias("loads"),
         F.min("duration_ms").alias("min_ms"),
         F.max("duration_ms").alias("max_ms"),
         F.avg("duration_ms").cast("double").alias("avg_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint").alias("p95_ms"),
     )
+    return stats.join(ranks, "pair", "left").select("pair", "loads", "min_ms", "max_ms", "avg_ms", "p50_ms", "p95_ms")
 
 
 def stuck_loads(spark: SparkSession, tables: str, hours: float = 6.0) -> DataFrame:

@@ -24,6 +24,12 @@ LOAD_HISTORY_SQL = (
     "file_name, file_size FROM h"
 )
 
+# The streamed history: the same fold, without the numbering.
+LOAD_HISTORY_STREAM_SQL = (
+    f"WITH {HISTORY_CTE} SELECT table_name, run_start, load_start, load_finish, status_message, success, "
+    "file_name, file_size FROM h"
+)
+
 LOAD_OUTCOMES_DAILY_SQL = (
     f"WITH {HISTORY_CTE} SELECT CAST(timezone('UTC', load_start) AS DATE) AS load_date, upper(table_name) AS "
     "target_table, count(*) AS attempts, count(*) FILTER (WHERE success = 'Y') AS succeeded, "
@@ -33,10 +39,12 @@ LOAD_OUTCOMES_DAILY_SQL = (
 
 LOAD_DURATION_STATS_SQL = (
     f"WITH {HISTORY_CTE}, c AS (SELECT pair, duration_ms, cume_dist() OVER (PARTITION BY pair "
-    "ORDER BY duration_ms) AS cd FROM ok) SELECT pair, count(*) AS loads, min(duration_ms) AS min_ms, "
-    "max(duration_ms) AS max_ms, avg(duration_ms)::DOUBLE AS avg_ms, "
-    "min(duration_ms) FILTER (WHERE cd >= 0.5) AS p50_ms, min(duration_ms) FILTER (WHERE cd >= 0.95) AS p95_ms "
-    "FROM c GROUP BY pair"
+    "ORDER BY duration_ms) AS cd FROM ok WHERE duration_ms IS NOT NULL), "
+    "q AS (SELECT pair, min(duration_ms) FILTER (WHERE cd >= 0.5) AS p50_ms, "
+    "min(duration_ms) FILTER (WHERE cd >= 0.95) AS p95_ms FROM c GROUP BY pair) "
+    "SELECT pair, count(*) AS loads, min(duration_ms) AS min_ms, max(duration_ms) AS max_ms, "
+    "avg(duration_ms)::DOUBLE AS avg_ms, any_value(q.p50_ms) AS p50_ms, any_value(q.p95_ms) AS p95_ms "
+    "FROM ok LEFT JOIN q USING (pair) GROUP BY pair"
 )
 
 STUCK_LOADS_SQL = (
