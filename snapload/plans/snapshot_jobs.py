@@ -125,6 +125,27 @@ def coverage_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
     return agg.join(F.broadcast(pairs), "pair").select("from_file", "to_file", "from_status", "to_status", "coverages")
 
 
+def coverage_key_reassignments(spark: SparkSession, tables: str) -> DataFrame:
+    """Coverage keys whose member key differs between consecutive coverage files.
+
+    A coverage moving to another member usually means members were re-keyed
+    or merged upstream.  Each file contributes its last row per coverage key;
+    a null member key on one side counts as a difference.
+    """
+    rows = keyed_snapshots(spark, tables, "member_coverage", "coverage_key").select(
+        "file_name", "coverage_key", "member_key"
+    )
+    old, new, pairs = pair_roles(rows, file_order(rows))
+    j = old.alias("o").join(new.alias("n"), ["pair", "coverage_key"]).where(
+        ~F.col("o.member_key").eqNullSafe(F.col("n.member_key"))
+    )
+    moved = j.select("pair", "coverage_key", F.col("o.member_key").alias("from_member_key"),
+                     F.col("n.member_key").alias("to_member_key"))
+    return moved.join(F.broadcast(pairs), "pair").select(
+        "from_file", "to_file", "coverage_key", "from_member_key", "to_member_key"
+    )
+
+
 def segment_churn(spark: SparkSession, tables: str) -> DataFrame:
     """Members joining, leaving and staying in each segment between member files."""
     rows = keyed_snapshots(spark, tables, "member", "member_key").select("file_name", "member_key", "segment")

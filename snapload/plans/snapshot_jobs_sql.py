@@ -78,6 +78,14 @@ COVERAGE_STATUS_TRANSITIONS_SQL = (
     "WHERE upper(o.status) IS DISTINCT FROM upper(n.status) GROUP BY 1, 2, 3, 4"
 )
 
+COVERAGE_KEY_REASSIGNMENTS_SQL = (
+    f"WITH {_keyed('k', 'member_coverage', 'coverage_lines', 'coverage_key')} "
+    "SELECT fa.file_name AS from_file, fb.file_name AS to_file, o.coverage_key, "
+    "o.member_key AS from_member_key, n.member_key AS to_member_key FROM k o JOIN k n ON n.idx = o.idx + 1 "
+    "AND n.coverage_key = o.coverage_key JOIN k_f fa ON fa.idx = o.idx JOIN k_f fb ON fb.idx = n.idx "
+    "WHERE o.member_key IS DISTINCT FROM n.member_key"
+)
+
 SEGMENT_CHURN_SQL = (
     f"WITH {_keyed('k', 'member', 'member_lines', 'member_key')}, "
     "pr AS (SELECT a.idx + 1 AS p, a.file_name AS from_file, b.file_name AS to_file FROM k_f a JOIN k_f b "
