@@ -278,6 +278,9 @@ def member_current_upsert(spark: SparkSession, tables: str) -> DataFrame:
                     "segment", "group_code", "updated_date")
 
 
+ARCHIVE_ROWS_PER_FILE = 2_000_000
+
+
 def snapshot_archive_write(spark: SparkSession, tables: str, archive: str | None = None) -> DataFrame:
     """Archive every parsed file under feed and snapshot date; rewrites replace partitions."""
     archive = archive or run_folder(spark, "archive")
@@ -285,8 +288,11 @@ def snapshot_archive_write(spark: SparkSession, tables: str, archive: str | None
         rows = L.parse_typed(C.lines(spark, tables, feed), feed).withColumn(
             "snapshot_date", L.snapshot_date("file_name")
         ).drop("line_no")
-        (rows.repartition("snapshot_date").write.mode("overwrite")
+        # No shuffle: each scan task writes the date partitions it holds, so a
+        # large snapshot is written by many tasks, never funnelled into one.
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", ARCHIVE_ROWS_PER_FILE)
          .partitionBy("snapshot_date").parquet(f"{archive}/feed={feed}"))
     out = None
     for feed in LINE_TABLES:

@@ -34,9 +34,11 @@ def split(lines: DataFrame, keep_line: bool = False, raw: bool = False) -> DataF
         cols.append(F.col("line"))
     # The tokens are produced by a generator (one row in, one row out).  A
     # filter on parsed fields then stays above it instead of being pushed
-    # down into the scan with the tokenizer inlined once per referenced field.
-    row = F.struct(*cols, arr.alias(TOKENS))
-    return data_lines(lines).select(F.inline(F.array(row))).withColumn(N_FIELDS, F.size(TOKENS))
+    # down into the scan with the tokenizer inlined once per referenced field,
+    # while a filter on file_name or line_no, which pass through unchanged,
+    # still reaches the scan.
+    return data_lines(lines).select(*cols, F.explode(F.array(arr)).alias(TOKENS)).withColumn(
+        N_FIELDS, F.size(TOKENS))
 
 
 def text_columns(fields: tuple[Field, ...]) -> list[Column]:
