@@ -35,7 +35,8 @@ def build_loader(spark: SparkSession, args: argparse.Namespace) -> FeedLoader:
     if args.jdbc_url:
         props = {"driver": args.jdbc_driver} if args.jdbc_driver else {}
         target = JdbcTarget(spark, args.jdbc_url, props, batchsize=args.batch_size,
-                            num_partitions=args.write_partitions)
+                            num_partitions=args.write_partitions,
+                            replace_view=not getattr(args, "drop_create_views", False))
     else:
         target = CatalogTarget(spark, args.database, f"{state}/tables")
     return FeedLoader(
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--jdbc-driver", default=None)
     p.add_argument("--batch-size", type=int, default=10000, help="rows per JDBC insert batch")
     p.add_argument("--write-partitions", type=int, default=None, help="most concurrent JDBC connections")
+    p.add_argument("--drop-create-views", action="store_true",
+                   help="for databases without CREATE OR REPLACE VIEW")
     p.add_argument("--publish", action="store_true", help="repoint views after successful loads")
     p.add_argument("--resume", action="store_true", help="skip feeds whose latest file already loaded")
     args = p.parse_args(argv)
