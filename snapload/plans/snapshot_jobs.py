@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapload.feeds import layout
-from snapload.fs import run_folder
+from snapload.fs import exists, run_folder
 from snapload.plans import common as C
 from snapload.sources import lines as L
 from snapload.sources.tables import LINE_TABLES
@@ -266,11 +266,51 @@ def _merge_all(spark: SparkSession, tables: str, merge, name: str) -> DataFrame:
 
 
 def member_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
-    """Versioned member history with validity dates, merged snapshot by snapshot."""
-    h = _merge_all(spark, tables, scd2_merge, "member_history")
+    """Versioned member history with validity dates, merged snapshot by snapshot.
+
+    Only current versions take part in each merge.  A step writes its result
+    once, partitioned by ``is_current``: the closed part holds just the
+    versions that step ended and is never rewritten, so a step costs the size
+    of the current table and the snapshot, not of the whole history.
+    """
+    rows = keyed_snapshots(spark, tables, "member", "member_key")
+    files = file_order(rows).orderBy("idx").collect()
+    folder = run_folder(spark, "member_history")
+    current, merged_through, steps = None, None, []
+    for f in files:
+        day = f["snapshot_date"]
+        if merged_through is not None and day <= merged_through:
+            continue  # re-merging an older or equal snapshot changes nothing
+        snap = rows.where(F.col("file_name") == f["file_name"])
+        step = f"{folder}/through={day.isoformat()}"
+        scd2_merge(current, snap, day).write.mode("errorifexists").partitionBy("is_current").parquet(step)
+        steps.append(step)
+        current = _part(spark, step, True)
+        merged_through = day
+    if current is None:
+        return spark.createDataFrame([], _HISTORY_SCHEMA)
+    h = current
+    for step in steps:
+        h = h.unionByName(_part(spark, step, False))
     return h.select("member_key", "valid_from", "valid_to", "is_current", *SCD_FIELDS)
 
 
+_HISTORY_SCHEMA = (
+    "member_key string, valid_from date, valid_to date, is_current boolean, group_code string, "
+    "family_name string, given_name string, sequence_no int, account_flag string, segment string, "
+    "birth_date date, note string, created_date date, updated_date date"
+)
+
+
+def _part(spark: SparkSession, step: str, current: bool) -> DataFrame:
+    """One ``is_current`` half of a merge step (empty when the step wrote none)."""
+    path = f"{step}/is_current={'true' if current else 'false'}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], _HISTORY_SCHEMA)
+    df = spark.read.parquet(path).withColumn("is_current", F.lit(current))
+    return df.select(*[c.split(" ")[0] for c in _HISTORY_SCHEMA.split(", ")])
+
+
 def member_current_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Current-member table after upserting every snapshot with soft deletes."""
     c = _merge_all(spark, tables, upsert_merge, "member_current")
