@@ -11,6 +11,11 @@ from collections import Counter
 import duckdb
 
 
+def data_dir() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from ``TEST_DATA_DIR`` (required)."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

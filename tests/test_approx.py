@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from snapload.plans import common as C
 from snapload.plans import coverage_jobs, member_jobs, quality_jobs
 from snapload.sources import lines as L

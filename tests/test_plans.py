@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from test_reference_sql import CASES
 from snapload.plans import member_match
 from snapload.plans.snapshot_jobs import keyed_snapshots
