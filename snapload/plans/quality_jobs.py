@@ -217,3 +217,32 @@ def sample_lines_per_file(spark: SparkSession, tables: str, fraction: float = 0.
     lines = L.data_lines(all_lines(spark, tables))
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "file_name", "line_no"), 11) / F.lit(float(1 << 53))
     return lines.where(u < F.lit(fraction)).select("file_name", "line_no", "line")
+
+
+def feed_layout_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per field count in every feed file, the file's dominant count, and whether it moved.
+
+    Positional feeds break silently when a sender adds or drops a column:
+    every value shifts one place.  The dominant field count of a file (most
+    lines; the smaller count on a tie) is compared with that of the feed's
+    previous file, and each file's counts are listed next to the declared
+    layout width.  One aggregate per (file, count), then a window over one
+    row per file.
+    """
+    per_count = None
+    for feed in C.FEEDS:
+        split = L.split(C.lines(spark, tables, feed)).select(F.lit(feed).alias("feed"), "file_name", L.N_FIELDS)
+        agg = split.groupBy("feed", "file_name", L.N_FIELDS).agg(F.count(F.lit(1)).alias("lines")).withColumn(
+            "expected_fields", F.lit(len(layout(feed))))
+        per_count = agg if per_count is None else per_count.unionByName(agg)
+    rank = F.struct(F.col("lines"), (-F.col(L.N_FIELDS)).alias("fewer"))
+    per_file = per_count.groupBy("feed", "file_name").agg(F.max_by(L.N_FIELDS, rank).alias("dominant_fields"))
+    w = Window.partitionBy("feed").orderBy("file_name")
+    per_file = per_file.withColumn(
+        "dominant_changed", F.col("dominant_fields") != F.lag("dominant_fields").over(w))
+    return per_count.join(per_file, ["feed", "file_name"]).select(
+        "feed", "file_name", F.col(L.N_FIELDS).cast("int").alias("n_fields"), "lines",
+        F.col("expected_fields").cast("int").alias("expected_fields"),
+        F.col("dominant_fields").cast("int").alias("dominant_fields"), "dominant_changed",
+    )
+

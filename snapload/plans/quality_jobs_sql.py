@@ -123,3 +123,18 @@ def _required(feed: str, table: str) -> str:
 
 
 REQUIRED_FIELD_NULLS_SQL = " UNION ALL ".join(f"SELECT * FROM {_required(f, t)}" for f, t in _TABLES.items())
+
+_WIDTHS = " UNION ALL ".join(f"SELECT '{feed}' AS feed, {len(layout(feed))} AS expected_fields" for feed in _TABLES)
+
+FEED_LAYOUT_DRIFT_SQL = (
+    f"WITH c AS (SELECT feed, file_name, len({FIELDS_SQL}) AS n_fields, count(*) AS lines FROM ({_ALL_LINES}) "
+    f"WHERE {NOT_BLANK_SQL} GROUP BY 1, 2, 3), "
+    "d AS (SELECT feed, file_name, n_fields AS dominant_fields FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY feed, file_name ORDER BY lines DESC, n_fields ASC) AS rn FROM c) WHERE rn = 1), "
+    "dd AS (SELECT *, dominant_fields <> lag(dominant_fields) OVER (PARTITION BY feed ORDER BY file_name) "
+    f"AS dominant_changed FROM d), w AS ({_WIDTHS}) "
+    "SELECT c.feed, c.file_name, c.n_fields::INTEGER AS n_fields, c.lines, w.expected_fields::INTEGER AS expected_fields, "
+    "dd.dominant_fields::INTEGER AS dominant_fields, dd.dominant_changed FROM c JOIN dd USING (feed, file_name) "
+    "JOIN w USING (feed)"
+)
+
