@@ -65,19 +65,27 @@ def _diff(old: DataFrame, new: DataFrame, key: str, names: list[str], on: list[s
     return out.where((F.col("change_type") != "changed") | (F.size("changed_columns") > 0))
 
 
-def keyed_snapshots(spark: SparkSession, tables: str, feed: str, key: str) -> DataFrame:
-    rows = L.parse_typed(C.lines(spark, tables, feed), feed)
+def keyed_snapshots(spark: SparkSession, tables: str, feed: str, key: str,
+                    files: list[str] | None = None) -> DataFrame:
+    """Typed rows, last line per (file, key); only ``files`` when given (filtered at the scan)."""
+    lines = C.lines(spark, tables, feed)
+    if files is not None:
+        lines = lines.where(F.col("file_name").isin(files))
+    rows = L.parse_typed(lines, feed)
     return C.last_row_per_key(rows, key).drop("line_no")
 
 
+def newest_files(spark: SparkSession, tables: str, feed: str, n: int) -> list[str]:
+    """Names of the feed's ``n`` newest files (reads the file-name column only)."""
+    names = C.lines(spark, tables, feed).select("file_name").distinct()
+    return [r[0] for r in names.orderBy(F.col("file_name").desc()).limit(n).collect()]
+
+
 def member_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Member keys added, removed or changed between the two newest member files."""
     names = [f.name for f in layout("member") if f.name != "member_key"]
-    rows = keyed_snapshots(spark, tables, "member", "member_key")
-    files = file_order(rows)
-    n = files.agg(F.max("idx")).first()[0]
-    pick = files.where(F.col("idx") >= F.lit(n - 1)).select("file_name")
-    newest_two = rows.join(F.broadcast(pick), "file_name", "left_semi")
+    newest_two = keyed_snapshots(spark, tables, "member", "member_key",
+                                 files=newest_files(spark, tables, "member", 2))
     old, new, _ = pair_roles(newest_two, file_order(newest_two))
     return _diff(old, new, "member_key", names, ["member_key"]).select(
         "member_key", "change_type", "changed_columns"
