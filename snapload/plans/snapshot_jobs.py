@@ -20,13 +20,19 @@ from snapload.sources import lines as L
 from snapload.sources.tables import LINE_TABLES
 
 
-def file_order(df: DataFrame) -> DataFrame:
-    """Distinct files with their position (0, 1, ...) in name order: a small table."""
-    files = df.select("file_name").distinct()
-    w = Window.orderBy("file_name")
-    return files.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).withColumn(
-        "snapshot_date", L.snapshot_date("file_name")
-    )
+def snapshot_files(spark: SparkSession, tables: str, feed: str,
+                   only: list[str] | None = None) -> DataFrame:
+    """The feed's files with a non-blank line, numbered in name order, as a local table.
+
+    Only the distinct names reach the driver (one per snapshot file), so the
+    later joins and the file count never rescan or re-parse the feed.
+    """
+    lines = L.data_lines(C.lines(spark, tables, feed))
+    if only is not None:
+        lines = lines.where(F.col("file_name").isin(only))
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    files = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name string, idx int")
+    return files.withColumn("snapshot_date", L.snapshot_date("file_name"))
 
 
 def pair_roles(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -84,9 +90,9 @@ def newest_files(spark: SparkSession, tables: str, feed: str, n: int) -> list[st
 def member_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Member keys added, removed or changed between the two newest member files."""
     names = [f.name for f in layout("member") if f.name != "member_key"]
-    newest_two = keyed_snapshots(spark, tables, "member", "member_key",
-                                 files=newest_files(spark, tables, "member", 2))
-    old, new, _ = pair_roles(newest_two, file_order(newest_two))
+    two = newest_files(spark, tables, "member", 2)
+    newest_two = keyed_snapshots(spark, tables, "member", "member_key", files=two)
+    old, new, _ = pair_roles(newest_two, snapshot_files(spark, tables, "member", only=two))
     return _diff(old, new, "member_key", names, ["member_key"]).select(
         "member_key", "change_type", "changed_columns"
     )
@@ -96,7 +102,7 @@ def coverage_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Coverage keys added, removed or changed between consecutive coverage files."""
     names = [f.name for f in layout("member_coverage") if f.name != "coverage_key"]
     rows = keyed_snapshots(spark, tables, "member_coverage", "coverage_key")
-    old, new, pairs = pair_roles(rows, file_order(rows))
+    old, new, pairs = pair_roles(rows, snapshot_files(spark, tables, "member_coverage"))
     d = _diff(old, new, "coverage_key", names, ["pair", "coverage_key"])
     return d.join(F.broadcast(pairs), "pair").select(
         "from_file", "to_file", "coverage_key", "change_type", "changed_columns"
@@ -109,7 +115,7 @@ def alt_id_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
     trip = t.select("file_name", F.upper("member_key").alias("member_key"),
                     F.upper("alt_id_type").alias("alt_id_type"), F.upper("alt_id").alias("alt_id"))
     trip = trip.dropna().distinct()
-    old, new, pairs = pair_roles(trip, file_order(trip))
+    old, new, pairs = pair_roles(trip, snapshot_files(spark, tables, "member_alt_id"))
     on = ["pair", "member_key", "alt_id_type", "alt_id"]
     added = new.join(old, on, "left_anti").withColumn("change_type", F.lit("added"))
     removed = old.join(new, on, "left_anti").withColumn("change_type", F.lit("removed"))
@@ -123,7 +129,7 @@ def coverage_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
     rows = keyed_snapshots(spark, tables, "member_coverage", "coverage_key").select(
         "file_name", "coverage_key", F.upper("status").alias("status")
     )
-    old, new, pairs = pair_roles(rows, file_order(rows))
+    old, new, pairs = pair_roles(rows, snapshot_files(spark, tables, "member_coverage"))
     j = old.alias("o").join(new.alias("n"), ["pair", "coverage_key"]).where(
         ~F.col("o.status").eqNullSafe(F.col("n.status"))
     )
@@ -143,7 +149,7 @@ def coverage_key_reassignments(spark: SparkSession, tables: str) -> DataFrame:
     rows = keyed_snapshots(spark, tables, "member_coverage", "coverage_key").select(
         "file_name", "coverage_key", "member_key"
     )
-    old, new, pairs = pair_roles(rows, file_order(rows))
+    old, new, pairs = pair_roles(rows, snapshot_files(spark, tables, "member_coverage"))
     j = old.alias("o").join(new.alias("n"), ["pair", "coverage_key"]).where(
         ~F.col("o.member_key").eqNullSafe(F.col("n.member_key"))
     )
@@ -157,7 +163,7 @@ def coverage_key_reassignments(spark: SparkSession, tables: str) -> DataFrame:
 def segment_churn(spark: SparkSession, tables: str) -> DataFrame:
     """Members joining, leaving and staying in each segment between member files."""
     rows = keyed_snapshots(spark, tables, "member", "member_key").select("file_name", "member_key", "segment")
-    old, new, pairs = pair_roles(rows, file_order(rows))
+    old, new, pairs = pair_roles(rows, snapshot_files(spark, tables, "member"))
     j = (
         old.withColumn("o_here", F.lit(True)).alias("o")
         .join(new.withColumn("n_here", F.lit(True)).alias("n"), ["pair", "member_key"], "full_outer")
@@ -184,7 +190,7 @@ def member_key_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
     """First and last appearance of each member key, absences between, and presence now."""
     t = L.parse_text(C.lines(spark, tables, "member"), "member").where(F.col("member_key").isNotNull())
     present = t.select("file_name", "member_key").distinct()
-    files = file_order(present)
+    files = snapshot_files(spark, tables, "member")
     last_idx = files.agg(F.max("idx")).first()[0]
     p = present.join(F.broadcast(files), "file_name")
     w = Window.partitionBy("member_key").orderBy("idx")
@@ -258,7 +264,7 @@ def upsert_merge(current: DataFrame | None, snapshot: DataFrame, day) -> DataFra
 def _merge_all(spark: SparkSession, tables: str, merge, name: str) -> DataFrame:
     """Fold every member snapshot, oldest first, into a table written per step."""
     rows = keyed_snapshots(spark, tables, "member", "member_key")
-    files = file_order(rows).orderBy("idx").collect()
+    files = snapshot_files(spark, tables, "member").orderBy("idx").collect()
     folder = run_folder(spark, name)
     state, merged_through = None, None
     for f in files:
@@ -282,7 +288,7 @@ def member_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
     of the current table and the snapshot, not of the whole history.
     """
     rows = keyed_snapshots(spark, tables, "member", "member_key")
-    files = file_order(rows).orderBy("idx").collect()
+    files = snapshot_files(spark, tables, "member").orderBy("idx").collect()
     folder = run_folder(spark, "member_history")
     current, merged_through, steps = None, None, []
     for f in files:
