@@ -26,9 +26,14 @@ def lines(spark: SparkSession, tables: str, feed: str) -> DataFrame:
 
 
 def newest_file_lines(df: DataFrame) -> DataFrame:
-    """Lines of the greatest file name present (one aggregate, then a filter)."""
-    newest = df.agg(F.max("file_name").alias("newest"))
-    return df.join(newest, df["file_name"] == newest["newest"], "left_semi")
+    """Lines of the greatest file name present.
+
+    The name is found first (an aggregate over the file-name column alone)
+    and then applied as a literal filter, which reaches the Parquet scan, so
+    only that file's row groups are read rather than every snapshot's.
+    """
+    newest = df.agg(F.max("file_name")).first()[0]
+    return df.where(F.col("file_name") == F.lit(newest)) if newest is not None else df.limit(0)
 
 
 def latest_lines(spark: SparkSession, tables: str, feed: str) -> DataFrame:
@@ -49,9 +54,14 @@ def latest_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lines_of_latest(spark: SparkSession, tables: str, feed: str) -> DataFrame:
-    """The feed's lines restricted to the file the landing listing makes latest."""
-    chosen = latest_files(spark, tables).where(F.col("feed") == feed).select("file_name")
-    return lines(spark, tables, feed).join(chosen, "file_name", "left_semi")
+    """The feed's lines restricted to the file the landing listing makes latest.
+
+    The choice is one name from the (small) listing, applied as a literal
+    filter so the line-table scan reads that file's row groups only.
+    """
+    chosen = [r[0] for r in latest_files(spark, tables).where(
+        (F.col("feed") == feed) & F.col("file_name").isNotNull()).select("file_name").collect()]
+    return lines(spark, tables, feed).where(F.col("file_name").isin(chosen))
 
 
 def loaded_members(member_lines: DataFrame) -> DataFrame:
