@@ -60,3 +60,10 @@ def test_file_filter_reaches_the_scan(spark):
     rows = keyed_snapshots(spark, os.path.join(data_dir(), "sf0.001"), "member", "member_key")
     text = plan_text(rows.where(F.col("file_name") == "member.20261203.gz"))
     assert "EqualTo(file_name,member.20261203.gz)" in text
+
+
+def test_latest_file_filter_reaches_the_scan(spark):
+    from snapload.plans import member_jobs
+
+    text = plan_text(member_jobs.orphan_alt_ids(spark, os.path.join(data_dir(), "sf0.001")))
+    assert "EqualTo(file_name,member_alt_id." in text and "EqualTo(file_name,member." in text
