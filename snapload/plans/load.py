@@ -175,8 +175,10 @@ class FeedLoader:
         try:
             self.target.truncate(table)
             self.target.append(table, df)
-            rows = int(kept_obs.get["rows"])
-            rows_read = int(read_obs.get["rows"])
+            if getattr(self.target, "observes_writes", False):
+                rows, rows_read = int(kept_obs.get["rows"]), int(read_obs.get["rows"])
+            else:
+                rows, rows_read = self.target.row_count(table), None
         except Exception as exc:
             self.events.append(event_kind="finish", table_name=table, load_start=load_start,
                                load_finish=H.now_millis(), status_message=H.FAILED,

@@ -50,7 +50,7 @@ def build_loader(spark: SparkSession, args: argparse.Namespace) -> FeedLoader:
     )
 
 
-def main(argv: list[str] | None = None) -> int:
+def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("--settings", required=True, help="folder with feed_specs and dependency_catalog tables")
     p.add_argument("--landing", required=True, help="landing root (its inbound folder is searched)")
@@ -65,8 +65,11 @@ def main(argv: list[str] | None = None) -> int:
                    help="for databases without CREATE OR REPLACE VIEW")
     p.add_argument("--publish", action="store_true", help="repoint views after successful loads")
     p.add_argument("--resume", action="store_true", help="skip feeds whose latest file already loaded")
-    args = p.parse_args(argv)
+    return p.parse_args(argv)
+
 
+def main(argv: list[str] | None = None) -> int:
+    args = parse_args(argv)
     spark = SparkSession.builder.appName("snapload").getOrCreate()
     loader = build_loader(spark, args)
     if args.resume:

@@ -33,10 +33,17 @@ def test_three_runs_alternate_tables_and_views(spark):
         extra = [MEMBER_LINES[0].replace("000000001", f"10000000{day}")]
         _write(f"{inbound}/member.2026010{day}.gz", MEMBER_LINES + extra * day)
         _write(f"{inbound}/member_alt_id.2026010{day}.gz", ALT_LINES)
-        assert run.main(args) == 0
+        loader = run.build_loader(spark, run.parse_args(args))
+        results = loader.load_all()
+        assert [(r.target_table, r.rows_loaded) for r in results if r.feed == "member"] == [(table, 2 + day)]
+        assert all(r.success == "Y" and r.rows_loaded for r in results)
+        loader.publish(results)
         props = {"driver": DERBY}
         view = spark.read.jdbc(url, "MEMBER", properties=props)
         assert view.count() == 2 + day  # the view serves the snapshot just loaded
         assert spark.read.jdbc(url, table, properties=props).count() == 2 + day
     # The table loaded on day 2 still holds day 2's snapshot (not live, untouched by day 3).
     assert spark.read.jdbc(url, "MEMBER_B", properties={"driver": DERBY}).count() == 4
+    # A fourth run from the command line reloads the newest snapshot into the standby.
+    assert run.main(args) == 0
+    assert spark.read.jdbc(url, "MEMBER_B", properties={"driver": DERBY}).count() == 5
