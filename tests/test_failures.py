@@ -65,3 +65,14 @@ def test_failed_write_keeps_live_table_and_retries_cleanly(spark):
     again = {r["feed"]: r["action"] for r in _loader(spark, root, "fail_db").resume().collect()}
     assert again == {"member": "skip", "member_alt_id": "skip"}
     assert spark.table("fail_db.MEMBER_B").count() == 3
+
+
+def test_archive_rerun_leaves_one_copy_per_partition(spark):
+    from compare import data_dir
+    from snapload.plans.snapshot_jobs import snapshot_archive_write
+
+    tables = os.path.join(data_dir(), "odd")
+    archive = os.path.join(tempfile.mkdtemp(prefix="archive-", dir="/tmp"), "archive")
+    once = sorted(tuple(r) for r in snapshot_archive_write(spark, tables, archive).collect())
+    twice = sorted(tuple(r) for r in snapshot_archive_write(spark, tables, archive).collect())
+    assert once == twice and len(once) > 0
