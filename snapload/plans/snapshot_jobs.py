@@ -22,12 +22,13 @@ from snapload.sources.tables import LINE_TABLES
 
 def snapshot_files(spark: SparkSession, tables: str, feed: str,
                    only: list[str] | None = None) -> DataFrame:
-    """The feed's files with a non-blank line, numbered in name order, as a local table.
+    """Every file of the feed (each is a snapshot), numbered in name order, as a local table.
 
-    Only the distinct names reach the driver (one per snapshot file), so the
-    later joins and the file count never rescan or re-parse the feed.
+    Only the file-name column is read, and only the distinct names reach the
+    driver (one per snapshot file), so the later joins and the file count
+    never rescan or re-parse the feed.
     """
-    lines = L.data_lines(C.lines(spark, tables, feed))
+    lines = C.lines(spark, tables, feed)
     if only is not None:
         lines = lines.where(F.col("file_name").isin(only))
     names = sorted(r[0] for r in lines.select("file_name").distinct().collect())

@@ -13,7 +13,7 @@ def _keyed(name: str, feed: str, table: str, key: str) -> str:
     return (
         f"{typed_cte(name + '_t', feed, table)}, "
         f"{name}_f AS (SELECT file_name, CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS idx, "
-        f"{_DATE} AS snapshot_date FROM (SELECT DISTINCT file_name FROM {name}_t)), "
+        f"{_DATE} AS snapshot_date FROM (SELECT DISTINCT file_name FROM {table})), "
         f"{name} AS (SELECT k.*, f.idx, f.snapshot_date FROM (SELECT * FROM (SELECT *, row_number() OVER "
         f"(PARTITION BY file_name, {key} ORDER BY line_no DESC) AS rn FROM {name}_t WHERE {key} IS NOT NULL) "
         f"WHERE rn = 1) k JOIN {name}_f f USING (file_name))"
@@ -57,7 +57,7 @@ COVERAGE_SNAPSHOT_DIFF_SQL = _diff("member_coverage", "coverage_lines", "coverag
 
 ALT_ID_SNAPSHOT_DIFF_SQL = (
     f"WITH {text_cte('a', 'member_alt_id', 'alt_id_lines')}, "
-    "f AS (SELECT file_name, row_number() OVER (ORDER BY file_name) AS idx FROM (SELECT DISTINCT file_name FROM a)), "
+    "f AS (SELECT file_name, row_number() OVER (ORDER BY file_name) AS idx FROM (SELECT DISTINCT file_name FROM alt_id_lines)), "
     "t AS (SELECT DISTINCT f.idx, upper(member_key) AS member_key, upper(alt_id_type) AS alt_id_type, "
     "upper(alt_id) AS alt_id FROM a JOIN f USING (file_name) WHERE member_key IS NOT NULL AND alt_id_type IS NOT NULL "
     "AND alt_id IS NOT NULL), "
@@ -104,7 +104,7 @@ SEGMENT_CHURN_SQL = (
 MEMBER_KEY_LIFECYCLE_SQL = (
     f"WITH {text_cte('m', 'member', 'member_lines')}, "
     "f AS (SELECT file_name, row_number() OVER (ORDER BY file_name) AS idx, "
-    f"{_DATE} AS snapshot_date FROM (SELECT DISTINCT file_name FROM m)), "
+    f"{_DATE} AS snapshot_date FROM (SELECT DISTINCT file_name FROM member_lines)), "
     "p AS (SELECT DISTINCT m.member_key, f.idx, f.snapshot_date FROM m JOIN f USING (file_name) "
     "WHERE member_key IS NOT NULL), g AS (SELECT *, idx - lag(idx) OVER (PARTITION BY member_key ORDER BY idx) AS d "
     "FROM p) SELECT member_key, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, "
