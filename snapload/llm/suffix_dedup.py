@@ -32,6 +32,34 @@ from snapload.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 22
+#: Single strings that a task compares at once; those of larger groups are grouped by hash across tasks.
+GROUP = 200_000
+
+
+def _gram_order(data: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the GRAM bytes from each position on, from hashes of 1, 2, 4, ... bytes."""
+    n, at, size = len(data) - GRAM + 1, 0, 1
+    part, out = (data.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1), np.zeros(len(data) - GRAM + 1, np.uint32)
+    while size <= GRAM:
+        if GRAM & size:
+            out = out * np.uint32(0x85EBCA6B) + part[at:at + n]
+            at += size
+        part = part[:-size] * np.uint32(0xC2B2AE35 + 2 * size) + part[size:]
+        part ^= part >> np.uint32(15)
+        size *= 2
+    out *= np.uint32(0x27D4EB2F)
+    return out ^ (out >> np.uint32(15))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte of their width, so that high bytes cost nothing."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
+
+
+def _from_planes(packed: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel()
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,8 +71,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(data) - LENGTH + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
-    starts, ends = np.arange(len(data) - GRAM + 1), np.arange(GRAM, len(data) + 1)
-    low = (span_hashes(data, starts, ends) & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
+    low = _gram_order(data).astype(np.uint64) << np.uint64(32) | np.arange(len(data) - GRAM + 1, dtype=np.uint64)
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         low = np.minimum(low[:-reach], low[reach:])
@@ -79,9 +106,10 @@ def _unpack(size: int, packed: bytes) -> bytes:
 
 
 def _hash_lists(docs: DataFrame, ranges: int) -> DataFrame:
-    """(part, hashes, docs, at, several): per batch and hash range, the anchors by hash.
+    """(part, n, hashes, docs, at, several): per batch and hash range, the anchors by hash.
 
-    part is -1 for anchors that the batch itself has seen in several documents.
+    A hash that the batch has in several documents is sent once to its range.
+    All its anchors are known to be shared, and go into a part of the batch's own, below 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,51 +118,57 @@ def _hash_lists(docs: DataFrame, ranges: int) -> DataFrame:
                 at, _, _ = anchors(data, offsets)
                 row = np.searchsorted(offsets, at, "right") - 1
                 found.append((span_hashes(data, at, at + GRAM), ids[row + i], at - offsets[row]))
-            hashes, docs_, at = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.uint64),) * 3
-            if not len(hashes):
+            if not sum(len(f[0]) for f in found):
                 continue
+            hashes, owner, at = map(np.concatenate, zip(*found))
             order = np.argsort(hashes, kind="stable")
-            hashes, docs_, at = hashes[order], docs_[order].astype(np.int64), at[order].astype(np.int32)
-            group = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            several = np.repeat(np.minimum.reduceat(docs_, group) != np.maximum.reduceat(docs_, group),
-                                np.diff(np.append(group, len(hashes))))
+            hashes, owner, at = hashes[order], owner[order].astype(np.int64), at[order].astype(np.int32)
+            group = _groups(hashes)
+            several = _spread(owner, group, len(hashes))
             send = ~several
             send[group] = True
             part = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-            rows = [(-1, several)] if several.any() else []
             cut = np.searchsorted(part, np.arange(ranges + 1))
-            for p in range(ranges):
-                if cut[p] < cut[p + 1]:
-                    rows.append((p, np.arange(cut[p], cut[p + 1])[send[cut[p]:cut[p + 1]]]))
+            rows = [(p, np.flatnonzero(send[a:b]) + a) for p, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
+            if several.any():
+                rows.append((-1 - int(ids[0]) % (1 << 30), np.flatnonzero(several)))
             yield pa.RecordBatch.from_arrays([
-                pa.array([p for p, _ in rows], pa.int32()),
-                *[pa.array([x[pick].tobytes() if p >= 0 or k else b"" for p, pick in rows], pa.binary())
-                  for k, x in enumerate((hashes, docs_, at, several))],
-            ], ["part", "hashes", "docs", "at", "several"])
+                pa.array([p for p, _ in rows], pa.int32()), pa.array([len(pick) for _, pick in rows], pa.int64()),
+                pa.array([_planes(np.diff(hashes[pick], prepend=np.uint64(0))) for _, pick in rows], pa.binary()),
+                *[pa.array([_planes(x[pick]) for _, pick in rows], pa.binary()) for x in (owner, at, several)],
+            ], ["part", "n", "hashes", "docs", "at", "several"])
 
     return (docs.where("doc_id IS NOT NULL AND text != ''").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "part int, hashes binary, docs binary, at binary, several binary"))
+            .mapInArrow(run, "part int, n long, hashes binary, docs binary, at binary, several binary"))
 
 
-def _positions(docs: np.ndarray, at: np.ndarray) -> pa.Table:
-    """(doc_id, at): positions packed per document."""
-    order = np.argsort(docs, kind="stable")
-    docs, at = docs[order], at[order]
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
-    return pa.table({"doc_id": pa.array(docs[first]),
-                     "at": pa.array([x.tobytes() for x in np.split(at, first[1:])] if len(docs) else [], pa.binary())})
+def _groups(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1]])[:len(ordered)])
+
+
+def _spread(docs: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` entries, whether its group has several documents."""
+    return np.repeat(np.minimum.reduceat(docs, group) != np.maximum.reduceat(docs, group), np.diff(np.append(group, n)))
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Of one hash range, the anchors whose hash occurs in two or more documents."""
-    hashes, docs, at, several = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (
-        ("hashes", np.uint64), ("docs", np.int64), ("at", np.int32), ("several", bool)))
-    order = np.argsort(hashes, kind="stable")
-    hashes, docs, at, several = hashes[order], docs[order], at[order], several[order]
-    group = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    shared = np.logical_or.reduceat(several, group) | (np.minimum.reduceat(docs, group) != np.maximum.reduceat(docs, group))
-    keep = np.repeat(shared, np.diff(np.append(group, len(hashes)))) & ~several
-    return _positions(docs[keep], at[keep])
+    """(doc_id, at) of one hash range: positions, packed by document, of the anchors that documents share."""
+    n = table["n"].to_pylist()
+    hashes = np.concatenate([np.cumsum(_from_planes(x, k, np.uint64)) for x, k in zip(table["hashes"].to_pylist(), n)])
+    docs, at, several = (np.concatenate([_from_planes(x, k, t) for x, k in zip(table[c].to_pylist(), n)])
+                         for c, t in (("docs", np.int64), ("at", np.int32), ("several", bool)))
+    if table["part"][0].as_py() >= 0:
+        order = np.argsort(hashes, kind="stable")
+        docs, at, several, group = docs[order], at[order], several[order], _groups(hashes[order])
+        known = np.repeat(np.logical_or.reduceat(several, group), np.diff(np.append(group, len(docs))))
+        keep = (known | _spread(docs, group, len(docs))) & ~several  # the others go by their batch's own part
+        docs, at = docs[keep], at[keep]
+    order = np.argsort(docs, kind="stable")
+    docs, at = docs[order], at[order]
+    first = _groups(docs)
+    return pa.table({"doc_id": pa.array(docs[first]), "at": pa.array(
+        [x.tobytes() for x in np.split(at, first[1:])] if len(docs) else [], pa.binary())})
 
 
 def front_code(keys: list[bytes]) -> tuple[bytes, bytes]:
@@ -263,41 +297,70 @@ def _runs_of(rows: list[tuple], ranges: int) -> pa.RecordBatch:
         ["part", "heads", "rests", "docs", "at"])
 
 
-def _repeated_strings(table: pa.Table) -> pa.Table:
-    """(doc_id, start, size, string) of one range: parts to remove, and single strings still to look up.
+class _Strings:
+    """Looks up single strings of suffixes that start with the same GRAM bytes.
 
-    string is null for parts of which an earlier document has an equal suffix.
+    Strings that own one anchor lie in such a group.  Its documents are compared
+    here, unless the group is too large; then its strings are handed on.
     """
-    runs = [decoded(h, r, zip(np.frombuffer(d, np.int64).tolist(), np.frombuffer(s, np.int32).tolist()))
-            for h, r, d, s in zip(*(table[c].to_pylist() for c in ("heads", "rests", "docs", "at")))]
-    gone, texts, single = [], [], []
 
-    def look_up(key: bytes, doc: int, starts: list[int], shared: int) -> None:
+    def __init__(self):
+        self.group: list[tuple[bytes, int, int]] = []
+        self.gone: list[tuple[int, int, int]] = []
+        self.later: list[tuple[bytes, int, int]] = []
+        self.large = False
+
+    def add(self, key: bytes, doc: int, starts: list[int], shared: int) -> None:
         right, left = key[-2], key[-1]
         # A string that starts i bytes after the first one reaches LENGTH - left + i bytes past the anchor.
         most = min(right, shared) - (LENGTH - left)
         if most >= 0:
-            whole = key[right:right + left][::-1] + key[:right]
+            whole = key[right - 1 + left:right - 1:-1] + key[:right] if left else key[:right]
             for start in starts:
-                texts.extend(whole[i:i + LENGTH] for i in range(most + 1))
-                single.extend((doc, start + i) for i in range(most + 1))
-
-    key, own, before = b"", None, 0
-    for shared, suffix, (doc, start) in merge_runs(runs):
-        if own is not None and suffix == key:
-            if doc > own[0]:
-                gone.append((doc, start, key[-2] + key[-1]))
+                self.group += [(whole[i:i + LENGTH], doc, start + i) for i in range(most + 1)]
+            if self.large or len(self.group) > GROUP:
+                self.later += self.group
+                self.group, self.large = [], True
+
+    def close(self) -> None:
+        if self.group:
+            first: dict[bytes, int] = {}
+            for text, doc, _ in self.group:
+                if first.setdefault(text, doc) > doc:
+                    first[text] = doc
+            self.gone += [(doc, start, LENGTH) for text, doc, start in self.group if first[text] < doc]
+            self.group = []
+        self.large = False
+
+
+def _repeated_strings(table: pa.Table) -> pa.Table:
+    """(doc_id, start, size, string) of one range: parts to remove, and single strings still to look up.
+
+    string is null for parts that an earlier document is known to have.
+    """
+    runs = [decoded(h, r, zip(np.frombuffer(d, np.int64).tolist(), np.frombuffer(s, np.int32).tolist()))
+            for h, r, d, s in zip(*(table[c].to_pylist() for c in ("heads", "rests", "docs", "at")))]
+    strings, gone = _Strings(), []
+    key, doc, starts, before = b"", None, [], 0
+    for shared, suffix, (owner, start) in merge_runs(runs):
+        if suffix == key:
+            if owner > doc:
+                gone.append((owner, start, key[-2] + key[-1]))
             else:
-                own[1].append(start)
+                starts.append(start)
             continue
-        if own is not None:
-            look_up(key, *own, max(before, shared))
-        key, own, before = suffix, (doc, [start]), shared
-    if own is not None:
-        look_up(key, *own, before)
-    ends = LENGTH * np.arange(1, len(texts) + 1)
-    names = span_hashes(np.frombuffer(b"".join(texts), np.uint8), ends - LENGTH, ends).view(np.int64)
-    rows = np.array(gone + [(d, s, LENGTH) for d, s in single], np.int64).reshape(-1, 3)
+        if key:
+            strings.add(key, doc, starts, max(before, shared))
+        if shared < GRAM:
+            strings.close()
+        key, doc, starts, before = suffix, owner, [start], shared
+    if key:
+        strings.add(key, doc, starts, before)
+    strings.close()
+    gone += strings.gone
+    ends = LENGTH * np.arange(1, len(strings.later) + 1)
+    names = span_hashes(np.frombuffer(b"".join(t for t, _, _ in strings.later), np.uint8), ends - LENGTH, ends).view(np.int64)
+    rows = np.array(gone + [(d, s, LENGTH) for _, d, s in strings.later], np.int64).reshape(-1, 3)
     return pa.table({"doc_id": pa.array(rows[:, 0]), "start": pa.array(rows[:, 1]), "size": pa.array(rows[:, 2]),
                      "string": pa.array([None] * len(gone) + names.tolist(), pa.int64())})
 
@@ -309,12 +372,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         return spark.read.parquet(f"{folder}/{name}")
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lists = stored(_hash_lists(docs, ranges), "hashes")
-    local = lists.where("part < 0").select("docs", "at").mapInArrow(
-        lambda batches: (b for batch in batches for row in batch.to_pylist() for b in _positions(
-            np.frombuffer(row["docs"], np.int64), np.frombuffer(row["at"], np.int32)).to_batches()), "doc_id long, at binary")
-    shared = lists.where("part >= 0").groupBy("part").applyInArrow(_shared_anchors, "doc_id long, at binary")
-    wanted = local.unionByName(shared).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    wanted = (_hash_lists(docs, ranges).groupBy("part").applyInArrow(_shared_anchors, "doc_id long, at binary")
+              .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
     runs = _suffix_runs(_pack(docs.where("doc_id IS NOT NULL")).join(wanted, "doc_id"), ranges)
     found = stored(runs.groupBy("part").applyInArrow(
         _repeated_strings, "doc_id long, start long, size long, string long"), "found")
