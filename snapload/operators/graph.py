@@ -1,12 +1,16 @@
-"""Connected components of nodes that share group memberships.
+"""Connected components of nodes that share group memberships, or of a graph's edges.
 
 Nodes linked through a shared group (for members, a shared alternate ID)
 form one component.  A group is turned into a star around its smallest
 node, so a group of n members yields n - 1 edges rather than all pairs.
-Labels then shrink to the component minimum by iterated min-propagation
-over the edges with pointer jumping; each round is a pair of equi-joins and
-an aggregate, and its result is checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor only repeats one round.
+
+The edges are then rewired in two alternating steps.  The large-star step
+hangs the larger neighbours of each node on its smallest neighbour; the
+small-star step does the same with the smaller ones.  Both keep components
+intact, and every node ends up next to its component's smallest node after a
+number of rounds that grows with the logarithm of the number of nodes, for
+long chains in any order too.  Each round is checkpointed to the shared
+checkpoint folder, so a lost executor repeats one round only.
 """
 
 from __future__ import annotations
@@ -28,37 +32,37 @@ def star_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame,
-                         max_rounds: int = 64) -> DataFrame:
-    """(node, component) where component is the smallest node of its component."""
-    shared_root(spark)  # make sure checkpoints go to the shared folder
-    edges = star_edges(links).checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        ls = labels.select(F.col("node").alias("src"), F.col("label").alias("ls"))
-        ld = labels.select(F.col("node").alias("dst"), F.col("label").alias("ld"))
-        m = edges.join(ls, "src").join(ld, "dst").select("src", "dst", F.least("ls", "ld").alias("m"))
-        cand = (
-            labels.select("node", F.col("label").alias("m"))
-            .unionByName(m.select(F.col("src").alias("node"), "m"))
-            .unionByName(m.select(F.col("dst").alias("node"), "m"))
-        )
-        new = cand.groupBy("node").agg(F.min("m").alias("label"))
-        # Pointer jumping: adopt the label of one's label, halving chain lengths.
-        hop = new.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = new.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
+def _rewired(edges: DataFrame, large: bool) -> DataFrame:
+    """One star step on edges (src, dst) with src > dst."""
+    sides = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    if large:
+        sides = sides.unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+    low = sides.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    moved = sides.join(low, "u")
+    if large:
+        moved = moved.where("v > u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        moved = moved.where("v != m").select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
+            low.select(F.col("u").alias("src"), F.col("m").alias("dst")))
+    return moved.where("src != dst").distinct()
+
+
+def edge_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of edges (src, dst) but the smallest of each component."""
+    shared_root(spark)  # make sure checkpoints go to the shared folder
+    edges = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .where("src != dst").distinct().checkpoint())
+    state = None
+    while True:
+        edges = _rewired(_rewired(edges, large=True), large=False).checkpoint()
+        new = edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if new == state:
+            return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        state = new
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) where component is the smallest node of its component."""
+    found = edge_components(spark, star_edges(links))
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

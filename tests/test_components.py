@@ -45,3 +45,13 @@ def test_components_match_union_find(spark):
     link_df = spark.createDataFrame(links, "group string, node string")
     got = {r["node"]: r["component"] for r in connected_components(spark, node_df, link_df).collect()}
     assert got == want
+
+
+def test_chain_with_alternating_keys(spark):
+    # Made-up chain: the smallest key sits next to the largest, the second smallest next to the second largest, ...
+    order = [i // 2 if i % 2 == 0 else 499 - i // 2 for i in range(500)]
+    keys = [f"k{i:04d}" for i in order]
+    links = [(f"link{i}", k) for i in range(499) for k in keys[i:i + 2]]
+    got = connected_components(spark, spark.createDataFrame([(k,) for k in keys], "node string"),
+                               spark.createDataFrame(links, "group string, node string")).collect()
+    assert len(got) == 500 and {r["component"] for r in got} == {"k0000"}
