@@ -153,7 +153,7 @@ def _spread(docs: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """(doc_id, at) of one hash range: positions, packed by document, of the anchors that documents share."""
+    """(doc_id, at) of one hash range: the anchors that several documents share."""
     n = table["n"].to_pylist()
     hashes = np.concatenate([np.cumsum(_from_planes(x, k, np.uint64)) for x, k in zip(table["hashes"].to_pylist(), n)])
     docs, at, several = (np.concatenate([_from_planes(x, k, t) for x, k in zip(table[c].to_pylist(), n)])
@@ -164,11 +164,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
         known = np.repeat(np.logical_or.reduceat(several, group), np.diff(np.append(group, len(docs))))
         keep = (known | _spread(docs, group, len(docs))) & ~several  # the others go by their batch's own part
         docs, at = docs[keep], at[keep]
-    order = np.argsort(docs, kind="stable")
-    docs, at = docs[order], at[order]
-    first = _groups(docs)
-    return pa.table({"doc_id": pa.array(docs[first]), "at": pa.array(
-        [x.tobytes() for x in np.split(at, first[1:])] if len(docs) else [], pa.binary())})
+    return pa.table({"doc_id": pa.array(docs), "at": pa.array(at)})
 
 
 def front_code(keys: list[bytes]) -> tuple[bytes, bytes]:
@@ -253,7 +249,7 @@ def merge_runs(runs: list[Iterator]) -> Iterator[tuple[int, bytes, tuple]]:
 
 
 def _suffix_runs(texts: DataFrame, ranges: int) -> DataFrame:
-    """(part, heads, rests, docs, at): front-coded runs of the suffixes at shared anchors.
+    """(part, heads, size, rests, docs, at): front-coded runs of the suffixes at shared anchors.
 
     A key is the text from the anchor to the end of the last string that owns
     it, then the text before the anchor back to the start of the first, then
@@ -269,13 +265,13 @@ def _suffix_runs(texts: DataFrame, ranges: int) -> DataFrame:
                     room -= took[-1][1]
                 yield _runs_of(took, ranges)
 
-    return texts.mapInArrow(run, "part int, heads binary, rests binary, docs binary, at binary")
+    return texts.mapInArrow(run, "part int, heads binary, size long, rests binary, docs binary, at binary")
 
 
 def _runs_of(rows: list[tuple], ranges: int) -> pa.RecordBatch:
     raw = b"".join(_unpack(size, packed) for _, size, packed, _ in rows)
     data, offsets = np.frombuffer(raw, np.uint8), np.concatenate([[0], np.cumsum([r[1] for r in rows])])
-    wanted = np.concatenate([np.frombuffer(b"".join(r[3]), np.int32) + o for r, o in zip(rows, offsets)])
+    wanted = np.concatenate([np.array(r[3]) + o for r, o in zip(rows, offsets)])
     at, first, last = anchors(data, offsets)
     pick = np.isin(at, wanted)
     at, first, last = at[pick], first[pick], last[pick]
@@ -290,11 +286,11 @@ def _runs_of(rows: list[tuple], ranges: int) -> pa.RecordBatch:
         if len(mine):
             mine = np.array(sorted(mine.tolist(), key=lambda i: (keys[i], docs[i], start[i])))
             heads, rests = front_code([keys[i] for i in mine])
-            out.append((int(part[mine[0]]), heads, rests, docs[mine].tobytes(), start[mine].astype(np.int32).tobytes()))
-    columns = list(zip(*out)) or [[]] * 5
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-        ["part", "heads", "rests", "docs", "at"])
+            out.append((int(part[mine[0]]), heads, len(rests), pa.compress(rests, "zstd", asbytes=True), docs[mine].tobytes(), start[mine].astype(np.int32).tobytes()))
+    columns = list(zip(*out)) or [[]] * 6
+    kinds = (pa.int32(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                      ["part", "heads", "size", "rests", "docs", "at"])
 
 
 class _Strings:
@@ -338,8 +334,8 @@ def _repeated_strings(table: pa.Table) -> pa.Table:
 
     string is null for parts that an earlier document is known to have.
     """
-    runs = [decoded(h, r, zip(np.frombuffer(d, np.int64).tolist(), np.frombuffer(s, np.int32).tolist()))
-            for h, r, d, s in zip(*(table[c].to_pylist() for c in ("heads", "rests", "docs", "at")))]
+    runs = [decoded(heads, _unpack(n, rests), zip(np.frombuffer(docs, np.int64).tolist(), np.frombuffer(at, np.int32).tolist()))
+            for heads, n, rests, docs, at in zip(*(table[c].to_pylist() for c in ("heads", "size", "rests", "docs", "at")))]
     strings, gone = _Strings(), []
     key, doc, starts, before = b"", None, [], 0
     for shared, suffix, (owner, start) in merge_runs(runs):
@@ -372,7 +368,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         return spark.read.parquet(f"{folder}/{name}")
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = (_hash_lists(docs, ranges).groupBy("part").applyInArrow(_shared_anchors, "doc_id long, at binary")
+    wanted = (_hash_lists(docs, ranges).groupBy("part").applyInArrow(_shared_anchors, "doc_id long, at int")
               .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
     runs = _suffix_runs(_pack(docs.where("doc_id IS NOT NULL")).join(wanted, "doc_id"), ranges)
     found = stored(runs.groupBy("part").applyInArrow(
