@@ -40,7 +40,8 @@ FREQUENT_SHARE, FREQUENT_DOCS = 1 / 64, 8
 MAX_FREQUENT = 100_000
 #: N-grams of a set per class of frequent n-grams.
 CLASS_SIZE = 40
-BITMAP = 8  # 64-bit words
+#: Bits of the parity bitmaps: those of all sets, and those that long sets have besides.
+SHORT_BITS, LONG_BITS = 512, 8192
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -91,9 +92,9 @@ def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     return np.concatenate(out)
 
 
-def _bitmap(grams: np.ndarray) -> np.ndarray:
+def _bitmap(grams: np.ndarray, size: int) -> np.ndarray:
     """Parity of the number of n-grams per bit: two bitmaps differ in no more bits than the sets in n-grams."""
-    bits = np.bincount((mix(grams) % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+    bits = np.bincount((mix(grams) % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -123,12 +124,13 @@ def _digest(grams: np.ndarray) -> tuple[int, int]:
 
 
 def _describe(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
-    """Size, digests and bitmap of each set; the batch's frequent n-grams go with its first row."""
+    """Size, digests and bitmaps of each set; the batch's frequent n-grams go with its first row."""
     grams, count = np.unique(np.concatenate(sets), return_counts=True)
     hot = grams[count >= max(FREQUENT_DOCS, FREQUENT_SHARE * len(sets))]
     digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
     return [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-            _lists([_bitmap(s) for s in sets]), _lists([hot] + [hot[:0]] * (len(sets) - 1))]
+            _lists([_bitmap(s, SHORT_BITS) for s in sets]),
+            _lists([_bitmap(s, LONG_BITS) if len(s) > 2 * SHORT_BITS else hot[:0].view(np.int64) for s in sets]), _lists([hot] + [hot[:0]] * (len(sets) - 1))]
 
 
 def _enough(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -150,7 +152,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    described = stored(_batches(docs, width, "doc_id long, n long, set long, check long, bits array<long>, hot array<long>",
+    described = stored(_batches(docs, width, "doc_id long, n long, set long, check long, bits array<long>, more_bits array<long>, hot array<long>",
                                 _describe), "described")
     hot = described.select(F.explode("hot").alias("g")).groupBy("g").count().orderBy(F.desc("count"), "g").limit(MAX_FREQUENT)
     frequent = spark.sparkContext.broadcast(np.sort(np.array([r["g"] for r in hot.select("g").collect()], np.int64).view(np.uint64)))
@@ -165,20 +167,31 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
               .where("pivot < last").select("sig", "pivot"))
     members = stored(published.join(shared, "sig").distinct(), "members")
     sets = stored(described.where("n > 0").groupBy("set", "check", "n")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")), "sets")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("more_bits").alias("more_bits")), "sets")
+
+    def possible(differ: Column) -> Column:
+        """Whether sets that differ in so many n-grams at least can be similar: at the threshold, the
+        intersection is percent / (100 + percent) of both sizes together."""
+        both = F.col("n_a") + F.col("n_b")
+        return (100 + percent) * (both - differ) >= 2 * percent * both
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The (a, b) pairs of set names that are similar, after the bounds and then exactly."""
-        side = lambda s: sets.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("doc_id").alias(f"doc_{s}"), F.col("bits").alias(f"bits_{s}"))
+        def side(s: str) -> DataFrame:
+            return sets.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("doc_id").alias(f"doc_{s}"), F.col("bits").alias(f"bits_{s}"))
+
+        def more(s: str) -> DataFrame:
+            return sets.where(F.size("more_bits") > 0).select(F.col("doc_id").alias(f"doc_{s}"), F.col("more_bits").alias(f"bits_{s}"))
+
         differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-        both = F.col("n_a") + F.col("n_b")
-        close = stored(
+        near = stored(
             pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                   # At the threshold, the intersection is percent / (100 + percent) of both sizes together.
-                   & ((100 + percent) * (both - differ) >= 2 * percent * both))
-            .select("a", "b", "doc_a", "doc_b", "n_a", "n_b"), f"{name}-close")
-        needed = close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+            .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & possible(differ))
+            .select("a", "b", "doc_a", "doc_b", "n_a", "n_b"), f"{name}-near")
+        close = stored(
+            near.join(more("a"), "doc_a", "left").join(more("b"), "doc_b", "left")
+            .where(possible(F.coalesce(differ, F.lit(0)))).select("a", "b", "doc_a", "doc_b", "n_a", "n_b"), f"{name}-close")
+        needed = stored(close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct(), f"{name}-needed")
         grams = stored(_batches(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), width,
                                 "doc_id long, grams array<long>", lambda ids, s: [ids, _lists(s)]), f"{name}-grams")
         a, b = (grams.select(F.col("doc_id").alias(f"doc_{s}"), F.col("grams").alias(f"grams_{s}")) for s in "ab")
