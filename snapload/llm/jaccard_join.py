@@ -13,10 +13,10 @@ set then publishes signatures, so that two similar sets share at least one:
   n-gram; sets publish for their own size range and the next one, where all
   sets similar to them do too.
 
-Sets that share a signature are compared with the smallest of them first.  Only
-where a signature's sets are still in several components are the pairs between
-components compared.  So a group of n copies costs n comparisons, and no link
-between different components is lost.  A bound from parity bitmaps drops most
+Sets that share a signature are compared with one of them first, and again with
+others where they are still in several components.  Only then are the remaining
+pairs between components compared.  So a group of n close copies costs a few n
+comparisons, and no link between different components is lost.  A bound from parity bitmaps drops most
 false pairs before the n-grams themselves are compared.
 """
 
@@ -34,10 +34,12 @@ from snapload.llm.spans import LOWER, blocks, mix, span_hashes, word_spans
 from snapload.operators.graph import edge_components
 from snapload.sources.tables import read_table
 
-#: An n-gram is frequent if one batch of texts has it in this share of them, and in so many at least.
-FREQUENT_SHARE, FREQUENT_DOCS = 1 / 64, 8
+#: An n-gram is frequent if one batch of texts has it in so many of them.
+FREQUENT_DOCS = 3
 #: Frequent n-grams sent to all tasks, most common first: the bound of the broadcast.  Others count as rare.
-MAX_FREQUENT = 100_000
+MAX_FREQUENT = 1_000_000
+#: Rounds in which the sets of a signature meet one of them only, another one each time.
+STAR_ROUNDS = 3
 #: N-grams of a set per class of frequent n-grams.
 CLASS_SIZE = 40
 #: Bits of the parity bitmaps: those of all sets, and those that long sets have besides.
@@ -126,7 +128,7 @@ def _digest(grams: np.ndarray) -> tuple[int, int]:
 def _describe(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
     """Size, digests and bitmaps of each set; the batch's frequent n-grams go with its first row."""
     grams, count = np.unique(np.concatenate(sets), return_counts=True)
-    hot = grams[count >= max(FREQUENT_DOCS, FREQUENT_SHARE * len(sets))]
+    hot = grams[count >= FREQUENT_DOCS]
     digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
     return [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
             _lists([_bitmap(s, SHORT_BITS) for s in sets]),
@@ -163,9 +165,8 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         return [pa.array(np.concatenate(parts).view(np.int64)), pa.array(names)]
 
     published = stored(_batches(docs, width, "sig long, set long", publish), "published")
-    shared = (published.groupBy("sig").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
-              .where("pivot < last").select("sig", "pivot"))
-    members = stored(published.join(shared, "sig").distinct(), "members")
+    shared = published.groupBy("sig").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo < hi").select("sig")
+    placed = stored(published.join(shared, "sig").distinct().withColumn("part", F.col("set")), "members")
     sets = stored(described.where("n > 0").groupBy("set", "check", "n")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("more_bits").alias("more_bits")), "sets")
 
@@ -199,14 +200,19 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         return stored(close.join(a, "doc_a").join(b, "doc_b").where(_enough(common, F.col("n_a"), F.col("n_b"), percent))
                       .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), f"{name}-links")
 
-    links = linked(members.where("set != pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct(), "first")
-    parts = stored(edge_components(spark, links), "parts")
-    placed = members.join(parts, members["set"] == parts["node"], "left").select("sig", "set", F.coalesce("component", "set").alias("part"))
-    open_ = placed.groupBy("sig").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("sig")
-    placed = stored(placed.join(open_, "sig"), "open")
+    links = None
+    for i in range(STAR_ROUNDS):
+        centre = placed.groupBy("sig").agg(
+            F.min_by("set", F.xxhash64("set", F.lit(i))).alias("a"), F.min_by("part", F.xxhash64("set", F.lit(i))).alias("part_a"))
+        new = linked(placed.join(centre, "sig").where("part != part_a").select("a", F.col("set").alias("b")).distinct(), f"star{i}")
+        links = new if links is None else links.unionByName(new)
+        parts = stored(edge_components(spark, links), f"parts{i}")
+        placed = placed.join(parts, placed["set"] == parts["node"], "left").select("sig", "set", F.coalesce("component", "set").alias("part"))
+        open_ = placed.groupBy("sig").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("sig")
+        placed = stored(placed.join(open_, "sig"), f"open{i}")
     other = placed.select("sig", F.col("set").alias("b"), F.col("part").alias("part_b"))
     across = placed.withColumnRenamed("set", "a").join(other, "sig").where("part < part_b").select("a", "b").distinct()
-    links = links.unionByName(linked(across, "second"))
+    links = links.unionByName(linked(across, "rest"))
 
     found = stored(edge_components(spark, links), "components")
     place = (sets.join(found, sets["set"] == found["node"], "left")
