@@ -20,9 +20,9 @@ BLANKS = " \t"
 # One field: a quoted value (with optional padding) that ends at a comma or
 # the end of the line, or else any run of non-comma characters.  Possessive
 # quantifiers keep the Java regex engine from backtracking on long notes.
-_FIELD = r'[ \t]*"(?:[^"\\]++|\\.)*+"[ \t]*(?=,|$)|[^,]*+'
-QUOTED = r'^[ \t]*"(?:[^"\\]++|\\.)*+"[ \t]*$'
-_QUOTED_INNER = r'^[ \t]*"(.*)"[ \t]*$'
+_FIELD = r'[ \t]*"(?:[^"\\]++|\\[\s\S])*+"[ \t]*(?=,|$)|[^,]*+'
+QUOTED = r'^[ \t]*"(?:[^"\\]++|\\[\s\S])*+"[ \t]*$'
+_QUOTED_INNER = r'^[ \t]*"([\s\S]*)"[ \t]*$'
 
 
 def _col(c: Column | str) -> Column:

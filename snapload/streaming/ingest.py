@@ -58,16 +58,17 @@ LISTING_SCHEMA = T.StructType(
 def ingest_batch(spark: SparkSession, specs: list[FeedSpec], notices: DataFrame, batch_id: int,
                  landing_root: str, out: str, directory: str = "inbound") -> None:
     """Load the files announced in one micro-batch of arrival notices."""
-    listed = notices.where(F.col("directory") == directory).select("file_name", "size_bytes").collect()
+    listed = notices.where(F.col("directory") == directory).select("file_name").distinct().collect()
     log_rows = []
     for spec in specs:
         if spec.fields is None:
             continue
-        mine = sorted({(r["file_name"], r["size_bytes"]) for r in listed if _match([spec], r["file_name"])})
+        mine = sorted(r["file_name"] for r in listed if _match([spec], r["file_name"]))
         if not mine:
             continue
         table = f"{out}/tables/{spec.feed}/batch={batch_id:012d}"
-        readable = [f"{landing_root.rstrip('/')}/{directory}/{n}" for n, size in mine if size > 0]
+        # The listed size may be from the start of an upload, so every file that is there is opened.
+        readable = [p for n in mine if exists(spark, p := f"{landing_root.rstrip('/')}/{directory}/{n}")]
         counts = {}
         if readable:
             rows = csv_files.read_typed(spark, readable, spec.layout,
@@ -78,7 +79,7 @@ def ingest_batch(spark: SparkSession, specs: list[FeedSpec], notices: DataFrame,
                 r["file_name"]: r["n"]
                 for r in spark.read.parquet(table).groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()
             }
-        for name, _ in mine:
+        for name in mine:
             log_rows.append((spec.feed, name, int(counts.get(name, 0))))
     if log_rows:
         spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
