@@ -84,9 +84,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 16384,
     """``log(p_trusted / p_raw)`` per hash bucket, from all of ``docs`` in one pass.
 
     ``trusted`` holds doc_id values.  At most ``max_trusted`` of them, by
-    smallest hash, form the trusted sample, which bounds the broadcast.  Both
-    distributions get one pseudo-count per bucket.  Without trusted documents
-    every weight is 0.
+    smallest hash, form the trusted sample, which bounds the broadcast.  The
+    trusted counts start from ``buckets`` pseudo-counts spread like the raw ones,
+    so a small sample changes little and without one every weight is 0.
     """
     sample = (trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
@@ -103,14 +103,12 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 16384,
         .where("bucket IS NOT NULL")
     )
     rows = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")).collect()
-    raw, good = [1.0] * buckets, [1.0] * buckets
+    weights = [0.0] * buckets
+    n_raw, n_good = sum(r["raw"] for r in rows), sum(r["good"] for r in rows)
     for r in rows:
-        raw[r["bucket"]] += r["raw"]
-        good[r["bucket"]] += r["good"]
-    if sum(good) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(raw) / sum(good))
-    return [round(math.log(g / r) + shift, 4) for g, r in zip(good, raw)]
+        share = r["raw"] / n_raw
+        weights[r["bucket"]] = round(math.log((r["good"] + buckets * share) / (n_good + buckets) / share), 4)
+    return weights
 
 
 def likelihood_ratio(text: Column, weights: list[float]) -> Column:
@@ -128,7 +126,7 @@ def likelihood_ratio(text: Column, weights: list[float]) -> Column:
                .otherwise(total(t) / (2 * F.size(t) - 1)))
 
 
-def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25) -> DataFrame:
+def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25, buckets: int = 16384) -> DataFrame:
     """``docs`` plus the surface counts, base_failed, score and kept.
 
     base_failed: fewer than 50 words, or over half of the words in repeated
@@ -136,7 +134,7 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = -0.
     kept.  Repeated rows get equal verdicts.  Columns of ``docs`` with the
     names of the added ones are replaced; doc_id may be null.
     """
-    weights = ngram_weights(docs, trusted)
+    weights = ngram_weights(docs, trusted, buckets)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (surface_counts(docs)
             .withColumns({"base_failed": failed, "score": likelihood_ratio(F.col("text"), weights)})

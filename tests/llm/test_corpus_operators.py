@@ -54,7 +54,8 @@ def test_quality_keeps_prose_and_drops_symbol_noise(spark):
     few = lambda end="": " ".join(w + end for w in rnd.choices(VOCABULARY[:12], k=80))
     texts = [few() for _ in range(30)] + [few("%%%") for _ in range(10)] + odd_texts()
     docs = frame(spark, texts).withColumn("score", F.lit("old"))
-    got = {r["doc_id"]: r["kept"] for r in quality_rules.quality_verdicts(docs, docs.where("doc_id < 15").select("doc_id")).collect()}
+    got = {r["doc_id"]: r["kept"] for r in quality_rules.quality_verdicts(
+        docs, docs.where("doc_id < 15").select("doc_id"), buckets=512).collect()}
     assert [i for i, kept in got.items() if kept and i >= 30] == [] and all(got[i] for i in range(30))
     assert quality_rules.quality_verdicts(docs.limit(0), docs.select("doc_id")).count() == 0
 
