@@ -60,9 +60,12 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, min_sites: in
     its own.  Null texts stay null, with 0 lines.  Rows with a null doc_id
     are returned unchanged.  Repeated rows of a doc_id are cleaned alike.
     Other columns pass through; an older n_lines or n_removed_lines is replaced.
+
+    The positions grow with the corpus, so they are hashed per partition of
+    doc_id rather than broadcast, and the texts are never sorted.
     """
     gone = (boilerplate_occurrences(spark, docs.select("doc_id", "text", "source"), min_sites)
-            .groupBy("doc_id").agg(F.collect_list("at").alias("_gone")))
+            .groupBy("doc_id").agg(F.collect_list("at").alias("_gone")).hint("shuffle_hash"))
     lines = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone")),
                        lambda i: F.get("_lines", i))
