@@ -57,6 +57,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def drop_intermediate(spark: SparkSession, folder: str, *names: str) -> None:
+    """Remove intermediate tables of a ``run_folder`` that no later step of the same run reads."""
+    for name in names:
+        fs, p = _fs_path(spark, f"{folder}/{name}")
+        fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, p = _fs_path(spark, path)
