@@ -45,7 +45,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
     Repeated rows of a kept document stay, as do rows without a doc_id.
     """
     groups = near_duplicate_components(spark, docs.select("doc_id", "text"), width=5, percent=80)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("component_id != doc_id").select("doc_id").distinct().hint("shuffle_hash")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapload.fs import run_folder
+from snapload.fs import drop_intermediate, run_folder
 from snapload.llm.spans import LOWER, blocks, mix, span_hashes, word_spans
 from snapload.operators.graph import edge_components
 from snapload.sources.tables import read_table
@@ -167,6 +167,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
     published = stored(_batches(docs, width, "sig long, set long", publish), "published")
     shared = published.groupBy("sig").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo < hi").select("sig")
     placed = stored(published.join(shared, "sig").distinct().withColumn("part", F.col("set")), "members")
+    drop_intermediate(spark, folder, "published")
     sets = stored(described.where("n > 0").groupBy("set", "check", "n")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("more_bits").alias("more_bits")), "sets")
 
@@ -197,8 +198,10 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
                                 "doc_id long, grams array<long>", lambda ids, s: [ids, _lists(s)]), f"{name}-grams")
         a, b = (grams.select(F.col("doc_id").alias(f"doc_{s}"), F.col("grams").alias(f"grams_{s}")) for s in "ab")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
-        return stored(close.join(a, "doc_a").join(b, "doc_b").where(_enough(common, F.col("n_a"), F.col("n_b"), percent))
-                      .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), f"{name}-links")
+        found = stored(close.join(a, "doc_a").join(b, "doc_b").where(_enough(common, F.col("n_a"), F.col("n_b"), percent))
+                       .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), f"{name}-links")
+        drop_intermediate(spark, folder, *(f"{name}-{step}" for step in ("near", "close", "needed", "grams")))
+        return found
 
     links = None
     for i in range(STAR_ROUNDS):
@@ -210,6 +213,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         placed = placed.join(parts, placed["set"] == parts["node"], "left").select("sig", "set", F.coalesce("component", "set").alias("part"))
         open_ = placed.groupBy("sig").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("sig")
         placed = stored(placed.join(open_, "sig"), f"open{i}")
+        drop_intermediate(spark, folder, f"open{i - 1}" if i else "members", f"parts{i}")
     other = placed.select("sig", F.col("set").alias("b"), F.col("part").alias("part_b"))
     across = placed.withColumnRenamed("set", "a").join(other, "sig").where("part < part_b").select("a", "b").distinct()
     links = links.unionByName(linked(across, "rest"))
