@@ -83,6 +83,14 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return agg.where(F.col("copies") >= 2)
 
 
+def _every_file(counts: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``counts`` per file and column, with zeros for files that hold blank lines only."""
+    names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    files = lines.select("file_name").distinct().select("file_name", names)
+    zero = [c for c, kind in counts.dtypes if kind == "bigint"]
+    return files.join(counts, ["file_name", "column_name"], "left").fillna(0, zero).select(counts.columns)
+
+
 def date_field_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per file and date column: empty, valid, invalid and far-future date texts."""
     out = None
@@ -100,6 +108,7 @@ def date_field_quality(spark: SparkSession, tables: str) -> DataFrame:
             F.count_if(F.col("v").isNotNull() & d.isNull()).alias("invalid"),
             F.count_if(d > F.lit("2100-12-31").cast("date")).alias("far_future"),
         )
+        agg = _every_file(agg, C.lines(spark, tables, feed), [n for n, _ in pairs])
         out = agg if out is None else out.unionByName(agg)
     return out
 
@@ -128,18 +137,22 @@ def column_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _rows_per_file(spark: SparkSession, tables: str) -> DataFrame:
-    lines = L.data_lines(all_lines(spark, tables))
-    return lines.groupBy("feed", "file_name").agg(F.count(F.lit(1)).alias("data_rows")).withColumn(
-        "snapshot_date", L.snapshot_date("file_name")
-    )
+    return all_lines(spark, tables).groupBy("feed", "file_name").agg(
+        F.count_if(~D.is_blank("line")).alias("data_rows")
+    ).withColumn("snapshot_date", L.snapshot_date("file_name"))
 
 
 def snapshot_volume_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Data rows per snapshot file and the change from the feed's previous snapshot."""
-    per_file = _rows_per_file(spark, tables)
-    w = Window.partitionBy("feed").orderBy("snapshot_date")
-    prev = per_file.withColumn("prev_rows", F.lag("data_rows").over(w))
-    change = F.lit(100.0) * (F.col("data_rows") - F.col("prev_rows")) / F.col("prev_rows")
+    """Data rows per snapshot file and the change from the feed's previous snapshot.
+
+    The previous snapshot is of an earlier day; of several files of that day,
+    the greatest name counts.  There is no change from a snapshot without rows.
+    """
+    dated = F.col("snapshot_date").isNotNull()
+    w = Window.partitionBy("feed").orderBy(F.unix_date("snapshot_date")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = F.max_by("data_rows", F.when(dated, F.struct("snapshot_date", "file_name"))).over(w)
+    prev = _rows_per_file(spark, tables).withColumn("prev_rows", F.when(dated, earlier))
+    change = F.lit(100.0) * (F.col("data_rows") - F.col("prev_rows")) / F.nullif("prev_rows", F.lit(0))
     return prev.select("feed", "file_name", "snapshot_date", "data_rows", "prev_rows",
                        change.cast("double").alias("change_pct"))
 
@@ -203,6 +216,7 @@ def required_field_nulls(spark: SparkSession, tables: str) -> DataFrame:
             "file_name", "e.column_name", F.col("e.nulls").alias("nulls"),
             (F.col("e.nulls") / F.col("_rows")).cast("double").alias("share"),
         )
+        long = _every_file(long.drop("_rows"), C.lines(spark, tables, feed), [n for n, _ in pairs])
         out = long if out is None else out.unionByName(long)
     return out
 

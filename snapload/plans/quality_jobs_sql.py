@@ -82,9 +82,9 @@ def _profile(feed: str, table: str) -> str:
 COLUMN_PROFILE_SQL = " UNION ALL ".join(f"SELECT * FROM {_profile(f, t)}" for f, t in _TABLES.items())
 
 _PER_FILE = (
-    f"per_file AS (SELECT feed, file_name, count(*) AS data_rows, "
+    f"per_file AS (SELECT feed, file_name, count(*) FILTER ({NOT_BLANK_SQL}) AS data_rows, "
     f"try_strptime(regexp_extract(file_name, '\\.([0-9]{{8}})', 1), '%Y%m%d')::DATE AS snapshot_date "
-    f"FROM ({_ALL_LINES}) WHERE {NOT_BLANK_SQL} GROUP BY feed, file_name)"
+    f"FROM ({_ALL_LINES}) GROUP BY feed, file_name)"
 )
 
 SNAPSHOT_VOLUME_TREND_SQL = (

@@ -216,8 +216,8 @@ def scd2_merge(history: DataFrame | None, snapshot: DataFrame, day) -> DataFrame
     """Merge one member snapshot (one row per key) taken on ``day`` into the history.
 
     Current versions whose key is missing or whose fields changed are closed
-    on ``day``; new or changed keys open a version from ``day``.  A snapshot
-    not newer than the history's latest merged date changes nothing.
+    on ``day``; new or changed keys open a version from ``day``.  The caller
+    merges snapshots in date order, one for each day.
     """
     d = F.lit(day).cast("date")
     snap = snapshot.select("member_key", *SCD_FIELDS)
@@ -262,21 +262,28 @@ def upsert_merge(current: DataFrame | None, snapshot: DataFrame, day) -> DataFra
     )
 
 
+def _newest_per_day(spark: SparkSession, tables: str) -> list[tuple]:
+    """(day, file name) of the member snapshots to merge, in date order.
+
+    A file sent again for the same day replaces the earlier one, so the
+    greatest name of a day counts, as it does for a load.
+    """
+    files = snapshot_files(spark, tables, "member").where(F.col("snapshot_date").isNotNull())
+    newest = files.groupBy("snapshot_date").agg(F.max("file_name")).collect()
+    return sorted((day, name) for day, name in newest)
+
+
 def _merge_all(spark: SparkSession, tables: str, merge, name: str) -> DataFrame:
     """Fold every member snapshot, oldest first, into a table written per step."""
     rows = keyed_snapshots(spark, tables, "member", "member_key")
-    files = snapshot_files(spark, tables, "member").orderBy("idx").collect()
     folder = run_folder(spark, name)
-    state, merged_through = None, None
-    for f in files:
-        day = f["snapshot_date"]
-        if merged_through is not None and day <= merged_through:
-            continue  # re-merging an older or equal snapshot changes nothing
-        snap = rows.where(F.col("file_name") == f["file_name"])
+    state = None
+    for day, file_name in _newest_per_day(spark, tables):
+        snap = rows.where(F.col("file_name") == file_name)
         nxt = merge(state, snap, day)
         path = f"{folder}/through={day.isoformat()}"
         nxt.write.mode("errorifexists").parquet(path)
-        state, merged_through = spark.read.parquet(path), day
+        state = spark.read.parquet(path)
     return state
 
 
@@ -289,19 +296,14 @@ def member_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
     of the current table and the snapshot, not of the whole history.
     """
     rows = keyed_snapshots(spark, tables, "member", "member_key")
-    files = snapshot_files(spark, tables, "member").orderBy("idx").collect()
     folder = run_folder(spark, "member_history")
-    current, merged_through, steps = None, None, []
-    for f in files:
-        day = f["snapshot_date"]
-        if merged_through is not None and day <= merged_through:
-            continue  # re-merging an older or equal snapshot changes nothing
-        snap = rows.where(F.col("file_name") == f["file_name"])
+    current, steps = None, []
+    for day, file_name in _newest_per_day(spark, tables):
+        snap = rows.where(F.col("file_name") == file_name)
         step = f"{folder}/through={day.isoformat()}"
         scd2_merge(current, snap, day).write.mode("errorifexists").partitionBy("is_current").parquet(step)
         steps.append(step)
         current = _part(spark, step, True)
-        merged_through = day
     if current is None:
         return spark.createDataFrame([], _HISTORY_SCHEMA)
     h = current
