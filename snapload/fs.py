@@ -70,3 +70,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, bytes, modification time in milliseconds) of the files directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(p) if st.isFile())

@@ -22,6 +22,15 @@ def full_match(pattern: str) -> str:
     return f"^(?:{pattern})$"
 
 
+def pattern_error(spark, pattern: str) -> str | None:
+    """Why a feed's file pattern is not a valid regular expression, or None."""
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(full_match(pattern))
+    except Exception as exc:
+        return f"invalid file pattern {pattern!r}: {str(exc).strip()}"
+    return None
+
+
 def matching_feeds(specs: list[FeedSpec], file_name: Column) -> Column:
     """Array of the feeds whose pattern matches the whole base name."""
     hits = [F.when(file_name.rlike(full_match(s.file_pattern)), F.lit(s.feed)) for s in specs]

@@ -66,6 +66,7 @@ class FeedPlan:
     standby: str | None
     live_status: str | None
     size_label: str | None = None
+    error: str | None = None
 
 
 @dataclass
@@ -103,7 +104,9 @@ class FeedLoader:
 
     def plans(self) -> dict[str, FeedPlan]:
         """Latest file and standby table per feed: one small collect of settings."""
-        latest = M.latest_file(self.spark, self.specs, self.manifest())
+        errors = {s.feed: M.pattern_error(self.spark, s.file_pattern) for s in self.specs}
+        sound = [s for s in self.specs if errors[s.feed] is None]
+        latest = M.latest_file(self.spark, self.specs, M.file_manifest(sound, self.listing, self.directory))
         specs_df = M.specs_frame(self.spark, self.specs)
         standby = standby_table(live_table(specs_df, self.dependencies.current()))
         latest = latest.withColumn("size_label", M.size_label(F.col("size_bytes")))
@@ -120,6 +123,7 @@ class FeedLoader:
                 standby=r["standby_table"] if r else None,
                 live_status=r["status"] if r else None,
                 size_label=r["size_label"] if r else None,
+                error=errors[s.feed],
             )
         return out
 
@@ -151,11 +155,19 @@ class FeedLoader:
                            file_name=plan.file_name)
 
     def load(self, plan: FeedPlan) -> LoadResult:
+        """Load one feed; whatever fails, history writes included, ends in this feed's result."""
+        try:
+            return self._load(plan)
+        except Exception as exc:
+            return LoadResult(plan.spec.feed, plan.file_name, None, None, "N", _message(exc))
+
+    def _load(self, plan: FeedPlan) -> LoadResult:
         spec = plan.spec
         size = plan.size_label
         if plan.file_name is None:
             self._record_failure(plan, plan.standby or spec.view_name, H.FAILED, None)
-            return LoadResult(spec.feed, None, None, None, "N", "no file matches the feed pattern")
+            return LoadResult(spec.feed, None, None, None, "N",
+                              plan.error or "no file matches the feed pattern")
         if plan.standby is None:
             self._record_failure(plan, spec.view_name, H.FAILED, size)
             return LoadResult(spec.feed, plan.file_name, None, None, "N",
@@ -167,7 +179,7 @@ class FeedLoader:
             self.target.ensure_table(table, schema)
         except Exception as exc:  # bad layout or date pattern: record and move on
             self._record_failure(plan, table, H.FAILED, size)
-            return LoadResult(spec.feed, plan.file_name, table.upper(), None, "N", _short(exc))
+            return LoadResult(spec.feed, plan.file_name, table.upper(), None, "N", _message(exc))
         load_start = H.now_millis()
         self.events.append(event_kind="start", table_name=table, run_start=self.run_start,
                            load_start=load_start, status_message=H.STARTED,
@@ -183,7 +195,7 @@ class FeedLoader:
             self.events.append(event_kind="finish", table_name=table, load_start=load_start,
                                load_finish=H.now_millis(), status_message=H.FAILED,
                                success="N", file_name=plan.file_name)
-            return LoadResult(spec.feed, plan.file_name, table.upper(), None, "N", _short(exc))
+            return LoadResult(spec.feed, plan.file_name, table.upper(), None, "N", _message(exc))
         self.events.append(event_kind="finish", table_name=table, load_start=load_start,
                            load_finish=H.now_millis(), status_message=H.COMPLETED,
                            success="Y", file_name=plan.file_name)
@@ -219,6 +231,25 @@ class FeedLoader:
         live = live_table(specs_df, self.dependencies.current())
         return live.where(F.col("feed").isin(published)).select("view_name", "live_table")
 
+    def unpublished(self) -> list[LoadResult]:
+        """Feeds whose latest attempt succeeded into a table that their view doesn't read yet."""
+        last = (
+            self.history().groupBy(F.upper("table_name").alias("t"))
+            .agg(F.max_by(F.struct("load_start", "success", "file_name"), "load_start").alias("r"))
+            .select("t", "r.*").collect()
+        )
+        by_table = {r["t"]: r for r in last}
+        specs_df = M.specs_frame(self.spark, self.specs)
+        live = {r["feed"]: r for r in live_table(specs_df, self.dependencies.current()).collect()}
+        out = []
+        for s in self.specs:
+            tries = [by_table[t] for t in (s.table_a.upper(), s.table_b.upper()) if t in by_table]
+            newest = max(tries, key=lambda r: r["load_start"], default=None)
+            if (newest is not None and newest["success"] == "Y" and live[s.feed]["status"] != "error"
+                    and newest["t"] != live[s.feed]["live_table"]):
+                out.append(LoadResult(s.feed, newest["file_name"], newest["t"], None, "Y", H.COMPLETED))
+        return out
+
     def history(self, prior_events: DataFrame | None = None) -> DataFrame:
         ev = self.events.events()
         if prior_events is not None:
@@ -261,6 +292,5 @@ class FeedLoader:
         )
 
 
-def _short(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return (text[0] if text else type(exc).__name__)[:500]
+def _message(exc: Exception) -> str:
+    return str(exc).strip() or type(exc).__name__

@@ -76,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
         outcome = loader.resume()
         failed = outcome.where("action = 'fail' OR (action = 'load' AND rows_loaded IS NULL)").count() > 0
         outcome.show(truncate=False)
+        if args.publish:
+            loader.publish(loader.unpublished()).show(truncate=False)
         return 1 if failed else 0
     results = loader.load_all()
     loader.outcomes(results).show(truncate=False)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from snapload import run
+from snapload.sources.landing import list_directory
 
 # Made-up feed lines for the test: padding, quotes with an escaped quote and
 # a comma, a blank line, a bad date, a missing given name and a short line.
@@ -82,3 +83,33 @@ def test_resume_skips_loaded_feeds(spark):
     assert run.main(_args(root, "cli_resume")) == 0
     assert run.main(_args(root, "cli_resume", "--resume")) == 0
     assert spark.table("cli_resume.MEMBER_A").count() == 2
+
+
+def test_resume_publishes_what_an_earlier_run_loaded(spark):
+    root = _area(spark, with_missing_feed=False)
+    assert run.main(_args(root, "cli_late")) == 0  # loaded, never published
+    assert run.main(_args(root, "cli_late", "--resume", "--publish")) == 0
+    assert spark.table("cli_late.MEMBER").count() == 2
+
+
+def test_an_invalid_pattern_fails_its_feed_only(spark):
+    root = _area(spark, with_missing_feed=False)
+    specs = spark.read.parquet(f"{root}/settings/feed_specs.parquet").collect()
+    broken = [{**r.asDict(), "file_pattern": "member_alt_id.(" if r["feed"] == "member_alt_id" else r["file_pattern"]}
+              for r in specs]
+    spark.createDataFrame(broken, "feed string, file_pattern string, view_name string, table_a string, table_b string, "
+                          "required_columns array<string>, date_format string",
+                          ).write.mode("overwrite").parquet(f"{root}/settings/feed_specs.parquet")
+    assert run.main(_args(root, "cli_pattern")) == 1
+    assert spark.table("cli_pattern.MEMBER_A").count() == 2
+    events = spark.read.parquet(f"file://{root}/state/events/*")
+    assert events.where("success = 'N'").count() == 1
+
+
+def test_listing_keeps_empty_files_under_a_repeated_folder_name(spark):
+    root = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
+    _write_gz(f"{root}/landing/enroll/landing/inbound/member.20260101.gz", MEMBER_LINES)
+    open(f"{root}/landing/enroll/landing/inbound/member.20260102.gz", "w").close()
+    rows = list_directory(spark, f"{root}/landing/enroll/landing").collect()
+    assert [(r["directory"], r["file_name"], r["size_bytes"] > 0) for r in rows] == [
+        ("inbound", "member.20260101.gz", True), ("inbound", "member.20260102.gz", False)]
