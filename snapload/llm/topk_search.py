@@ -2,7 +2,7 @@
 
 Vectors are dealt into blocks of bounded size.  In a block, each dimension is
 one list of all vectors sorted by that component.  A query reads every list
-from the end that adds most to its score, in equal steps.  What has been read
+from the end that adds most to its score, all to one depth.  What has been read
 bounds each vector's score from below (the rest at each list's worst) and from
 above (the rest at each list's current value).  Reading stops when no vector
 outside the best k can still reach them; those that can get their final scores.
@@ -11,8 +11,11 @@ The best k of each block then meet in one ranking per query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from snapload.sources.tables import read_table
 
 #: Vectors per block, of candidates and of queries.
 BLOCK_ROWS = 4096
+#: Queries whose bounds are held at once.
+QUERIES_AT_ONCE = 256
 
 
 def integer_vectors(vectors: DataFrame) -> DataFrame:
@@ -34,47 +39,51 @@ class SortedLists:
     """A block's vectors as one sorted list per dimension."""
 
     def __init__(self, x: np.ndarray):
-        self.x = x
-        self.order = np.argsort(x, axis=0, kind="stable")
-
-    def candidates(self, q: np.ndarray, k: int) -> np.ndarray:
-        """Rows that hold the k best scores, ties included; maybe a few more."""
-        n, d = self.x.shape
-        if n <= k or d == 0:
-            return np.arange(n)
-        dims = np.arange(d)
-        order = np.where(q > 0, self.order[::-1], self.order)  # best contribution first
-        worst = (self.x[order[-1], dims] * q).astype(float)
-        slack = 1e-9 * float(np.abs(self.x).max() * np.abs(q).sum())  # bounds are sums of floats, final scores aren't
-        score, unread = np.zeros(n), np.ones((n, d))
-        read, step = 0, max(32, n // 8)
-        while read < n:
-            rows = order[read:read + step]
-            score += np.bincount(rows.ravel(), (self.x[rows, dims] * q).ravel(), n)
-            unread[rows, dims] = 0
-            read += len(rows)
-            frontier = (self.x[order[read - 1], dims] * q).astype(float)
-            lower, upper = score + unread @ worst, score + unread @ frontier
-            kth = np.partition(lower, n - k)[n - k]
-            open_ = upper >= kth - slack
-            if open_.sum() <= max(2 * k, n // 64):
-                return np.flatnonzero(open_)
-        return np.flatnonzero(score >= np.partition(score, n - k)[n - k] - slack)
+        self.x = x.astype(float)
+        self.lists = np.sort(self.x, axis=0)
+
+    def candidates(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """(query, rows) for each query: the rows with its k best scores, ties included, and maybe more.
+
+        All queries read the lists to the same depth, so their bounds are
+        matrix products.  Each pass halves what is unread; settled queries leave.
+        """
+        n = len(self.x)
+        if n <= k:
+            yield from ((i, np.arange(n)) for i in range(len(queries)))
+            return
+        up, down = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
+        slack = 1e-9 * np.abs(self.x).max(initial=0) * np.abs(queries).sum(axis=1)  # bounds are sums of floats
+        todo, unread = np.arange(len(queries)), n // 2
+        while len(todo):
+            top, bottom = self.lists[unread], self.lists[n - 1 - unread]  # the last values read from either end
+            upper = up[todo] @ np.maximum(self.x, top).T + down[todo] @ np.minimum(self.x, bottom).T
+            lower = (up[todo] @ np.where(self.x >= top, self.x, self.lists[0]).T
+                     + down[todo] @ np.where(self.x <= bottom, self.x, self.lists[-1]).T)
+            kth = np.partition(lower, n - k, axis=1)[:, n - k]
+            open_ = upper >= (kth - slack[todo])[:, None]
+            settled = (open_.sum(axis=1) <= max(2 * k, n // 16)) | (unread == 0)
+            yield from ((int(todo[i]), np.flatnonzero(open_[i])) for i in np.flatnonzero(settled))
+            todo, unread = todo[~settled], unread // 2
+
+
+def _matrix(vectors: pa.Table) -> np.ndarray:
+    return pc.list_flatten(vectors["x"]).to_numpy().reshape(vectors.num_rows, -1)
 
 
 def _search(k: int):
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         out = []
         if queries.num_rows and vectors.num_rows:
-            ids = vectors["vec_id"].to_numpy()
-            lists = SortedLists(np.array(vectors["x"].to_pylist(), np.int64).reshape(len(ids), -1))
-            for query_id, q in zip(queries["vec_id"].to_pylist(), queries["x"].to_pylist()):
-                q = np.array(q, np.int64)
-                rows = lists.candidates(q, k + 1)  # one more, since the query itself may be among them
-                rows = rows[ids[rows] != query_id]
-                scores = lists.x[rows] @ q
-                best = np.lexsort((ids[rows], -scores))[:k]
-                out += zip([query_id] * len(best), ids[rows][best].tolist(), scores[best].tolist())
+            ids, x = vectors["vec_id"].to_numpy(), _matrix(vectors)
+            lists = SortedLists(x)
+            query_ids, q = queries["vec_id"].to_numpy(), _matrix(queries)
+            for a in range(0, len(q), QUERIES_AT_ONCE):
+                for i, rows in lists.candidates(q[a:a + QUERIES_AT_ONCE], k + 1):  # one more: the query itself may be there
+                    rows = rows[ids[rows] != query_ids[a + i]]
+                    scores = x[rows] @ q[a + i]
+                    best = np.lexsort((ids[rows], -scores))[:k]
+                    out += zip([query_ids[a + i]] * len(best), ids[rows][best], scores[best])
         columns = list(zip(*out)) or [[]] * 3
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
     return run
