@@ -139,7 +139,8 @@ class FeedLoader:
         parts = math.ceil((plan.size_bytes or 0) / GZIP_BYTES_PER_PARTITION)
         if parts > 1:
             # A gzip file is read by one task; spread the rows for the write.
-            df = df.repartition(parts)
+            # By ID, since dealing them in turn would sort the whole file in that task first.
+            df = df.repartition(parts, "ID")
         df = not_null_filter(df, spec.required_columns)
         df = df.observe(kept_obs, F.count(F.lit(1)).alias("rows"))
         return df, read_obs, kept_obs
@@ -231,6 +232,18 @@ class FeedLoader:
         live = live_table(specs_df, self.dependencies.current())
         return live.where(F.col("feed").isin(published)).select("view_name", "live_table")
 
+    def restore_tables(self) -> None:
+        """Register tables and published views again where the catalog ended with an earlier session."""
+        live = live_table(M.specs_frame(self.spark, self.specs), self.dependencies.current()).where("status = 'ok'")
+        served = {r["feed"]: r["live_table"] for r in live.collect()}
+        for s in self.specs:
+            for table in (s.table_a, s.table_b):
+                if not self.target.holds(table):
+                    continue
+                self.target.ensure_table(table, typed_schema(s.layout).add("ID", T.LongType()))
+                if table.upper() == served.get(s.feed) and not self.target.knows(s.view_name):
+                    self.target.publish(s.view_name, table)
+
     def unpublished(self) -> list[LoadResult]:
         """Feeds whose latest attempt succeeded into a table that their view doesn't read yet."""
         last = (

@@ -43,12 +43,16 @@ def pair_roles(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame,
     n = -1 if n is None else n
     new = r.where(F.col("idx") >= 1).withColumn("pair", F.col("idx"))
     old = r.where(F.col("idx") < F.lit(n)).withColumn("pair", F.col("idx") + 1)
+    return old.drop("idx", "file_name"), new.drop("idx", "file_name"), file_pairs(files)
+
+
+def file_pairs(files: DataFrame) -> DataFrame:
+    """(pair, from_file, to_file) of consecutive files; a pair has the number of its newer file."""
     f = files.select("idx", "file_name")
-    pairs = f.alias("a").join(f.alias("b"), F.col("a.idx") + 1 == F.col("b.idx")).select(
+    return f.alias("a").join(f.alias("b"), F.col("a.idx") + 1 == F.col("b.idx")).select(
         F.col("b.idx").alias("pair"), F.col("a.file_name").alias("from_file"),
         F.col("b.file_name").alias("to_file"),
     )
-    return old.drop("idx", "file_name"), new.drop("idx", "file_name"), pairs
 
 
 def changed_columns(names: list[str], old: str = "o", new: str = "n") -> Column:
@@ -111,18 +115,27 @@ def coverage_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def alt_id_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
-    """Alternate-ID triples gained or lost between consecutive files (caseless)."""
+    """Alternate IDs gained or lost between consecutive files (caseless).
+
+    One aggregate lists the files that hold each ID; changes are where that list has gaps.
+    """
     t = L.parse_text(C.lines(spark, tables, "member_alt_id"), "member_alt_id")
     trip = t.select("file_name", F.upper("member_key").alias("member_key"),
                     F.upper("alt_id_type").alias("alt_id_type"), F.upper("alt_id").alias("alt_id"))
-    trip = trip.dropna().distinct()
-    old, new, pairs = pair_roles(trip, snapshot_files(spark, tables, "member_alt_id"))
-    on = ["pair", "member_key", "alt_id_type", "alt_id"]
-    added = new.join(old, on, "left_anti").withColumn("change_type", F.lit("added"))
-    removed = old.join(new, on, "left_anti").withColumn("change_type", F.lit("removed"))
-    return added.unionByName(removed).join(F.broadcast(pairs), "pair").select(
-        "from_file", "to_file", "member_key", "alt_id_type", "alt_id", "change_type"
-    )
+    files = snapshot_files(spark, tables, "member_alt_id")
+    last = F.lit(files.agg(F.max("idx")).first()[0])
+    seen = (trip.dropna().join(F.broadcast(files.select("file_name", "idx")), "file_name")
+            .groupBy("member_key", "alt_id_type", "alt_id").agg(F.collect_set("idx").alias("seen")))
+
+    def changes(kind: str, at: Column, shift: int) -> Column:
+        return F.transform(at, lambda i: F.struct((i + shift).alias("pair"), F.lit(kind).alias("change_type")))
+
+    added = F.filter("seen", lambda i: (i > 0) & ~F.array_contains("seen", i - 1))
+    removed = F.filter("seen", lambda i: (i < last) & ~F.array_contains("seen", i + 1))
+    both = F.concat(changes("added", added, 0), changes("removed", removed, 1))
+    return (seen.select("member_key", "alt_id_type", "alt_id", F.inline(both))
+            .join(F.broadcast(file_pairs(files)), "pair")
+            .select("from_file", "to_file", "member_key", "alt_id_type", "alt_id", "change_type"))
 
 
 def coverage_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,16 +184,17 @@ def segment_churn(spark: SparkSession, tables: str) -> DataFrame:
     )
     same = F.coalesce(F.col("o.o_here"), F.lit(False)) & F.coalesce(F.col("n.n_here"), F.lit(False)) & \
         F.col("o.segment").eqNullSafe(F.col("n.segment"))
-    new_side = j.where(F.col("n.n_here")).select(
-        "pair", F.col("n.segment").alias("segment"),
+    new_side = F.when(F.col("n.n_here"), F.struct(
+        F.col("n.segment").alias("segment"),
         F.when(same, 0).otherwise(1).alias("joined"), F.lit(0).alias("departed"),
         F.when(same, 1).otherwise(0).alias("stayed"),
-    )
-    old_side = j.where(F.col("o.o_here")).select(
-        "pair", F.col("o.segment").alias("segment"), F.lit(0).alias("joined"),
+    ))
+    old_side = F.when(F.col("o.o_here"), F.struct(
+        F.col("o.segment").alias("segment"), F.lit(0).alias("joined"),
         F.when(same, 0).otherwise(1).alias("departed"), F.lit(0).alias("stayed"),
-    )
-    agg = new_side.unionByName(old_side).groupBy("pair", "segment").agg(
+    ))
+    sides = F.explode(F.array_compact(F.array(new_side, old_side))).alias("side")
+    agg = j.select("pair", sides).select("pair", "side.*").groupBy("pair", "segment").agg(
         F.sum("joined").cast("bigint").alias("joined"), F.sum("departed").cast("bigint").alias("departed"),
         F.sum("stayed").cast("bigint").alias("stayed"),
     )
@@ -232,14 +246,15 @@ def scd2_merge(history: DataFrame | None, snapshot: DataFrame, day) -> DataFrame
     same = in_h & in_s
     for c in SCD_FIELDS:
         same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}"))
-    kept = j.where(same).select("member_key", "h.valid_from", "h.valid_to", "h.is_current",
-                                *[F.col(f"h.{c}") for c in SCD_FIELDS])
-    ended = j.where(in_h & ~same).select("member_key", "h.valid_from", d.alias("valid_to"),
-                                         F.lit(False).alias("is_current"), *[F.col(f"h.{c}") for c in SCD_FIELDS])
-    opened = j.where(in_s & ~same).select("member_key", d.alias("valid_from"),
-                                          F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
-                                          *[F.col(f"s.{c}") for c in SCD_FIELDS])
-    return closed.unionByName(kept).unionByName(ended).unionByName(opened)
+    # A key has up to two versions after the merge: the one it had, kept or closed, and a new one.
+    had = F.when(in_h, F.struct(
+        F.col("h.valid_from").alias("valid_from"), F.when(~same, d).alias("valid_to"), same.alias("is_current"),
+        *[F.col(f"h.{c}").alias(c) for c in SCD_FIELDS]))
+    opened = F.when(in_s & ~same, F.struct(
+        d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
+        *[F.col(f"s.{c}").alias(c) for c in SCD_FIELDS]))
+    versions = j.select("member_key", F.explode(F.array_compact(F.array(had, opened))).alias("v"))
+    return closed.unionByName(versions.select("member_key", "v.*"))
 
 
 def upsert_merge(current: DataFrame | None, snapshot: DataFrame, day) -> DataFrame:

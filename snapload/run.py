@@ -72,6 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("snapload").getOrCreate()
     loader = build_loader(spark, args)
+    if not args.jdbc_url:
+        loader.restore_tables()
     if args.resume:
         outcome = loader.resume()
         failed = outcome.where("action = 'fail' OR (action = 'load' AND rows_loaded IS NULL)").count() > 0

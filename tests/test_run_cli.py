@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import os
+import subprocess
+import sys
 import tempfile
 
 from snapload import run
@@ -92,6 +94,37 @@ def test_resume_publishes_what_an_earlier_run_loaded(spark):
     assert spark.table("cli_late.MEMBER").count() == 2
 
 
+PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from snapload import run
+status = run.main(sys.argv[1:])
+spark = SparkSession.getActiveSession()
+live = spark.sql("SHOW TBLPROPERTIES cli_apart.MEMBER ('live_table')").first()["value"]
+print("result", status, live, spark.table("cli_apart.MEMBER").count(), spark.table("cli_apart.MEMBERALTERNATE").count())
+"""
+
+
+def test_separate_processes_alternate_the_tables(spark):
+    root = _area(spark, with_missing_feed=False)
+    options = ("--master local[2] --driver-memory 1g --conf spark.ui.enabled=false "
+               f"--conf spark.sql.shuffle.partitions=2 --conf spark.sql.warehouse.dir={root}/warehouse pyspark-shell")
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path), "PYSPARK_SUBMIT_ARGS": options}
+
+    def load(*extra: str) -> list[str]:
+        done = subprocess.run([sys.executable, "-c", PROCESS, *_args(root, "cli_apart", *extra)],
+                              env=env, cwd=root, capture_output=True, text=True, timeout=300)
+        found = [line for line in done.stdout.splitlines() if line.startswith("result")]
+        assert found, done.stderr[-2000:]
+        return found[0].split()[1:]
+
+    assert load("--publish") == ["0", "MEMBER_A", "2", "3"]
+    _write_gz(f"{root}/landing/inbound/member.20260103.gz", MEMBER_LINES[:1])
+    assert load() == ["0", "MEMBER_A", "2", "3"]  # readers keep the old snapshot until it is published
+    assert load("--resume", "--publish") == ["0", "MEMBER_B", "1", "3"]
+    assert load("--publish") == ["0", "MEMBER_A", "1", "3"]
+
+
 def test_an_invalid_pattern_fails_its_feed_only(spark):
     root = _area(spark, with_missing_feed=False)
     specs = spark.read.parquet(f"{root}/settings/feed_specs.parquet").collect()
