@@ -207,3 +207,14 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert all(got[i]["text"] == t for i, t in enumerate(texts) if i not in (11, 12))
     for i in (11, 12):
         assert 0.6 * len(passage.encode()) < got[i]["n_removed"] <= len(passage.encode()) + 2
+
+
+def test_repeats_go_to_their_last_byte_and_short_copies_whole(spark):
+    own = random.Random(3)
+    made = lambda n: "".join(own.choices("abcdefghijklmnopqrstuvwxyzé ", k=n))
+    passages, short = [made(300) for _ in range(20)], ["short copy", "é" * 9, made(70)]
+    first = [f"{made(90)}<{p}>{made(90)}" for p in passages] + short
+    later = [(made(70) + "[", "]" + made(50)) for _ in passages]
+    texts = first + [a + p + b for (a, b), p in zip(later, passages)] + short
+    got = {r["doc_id"]: r["text"] for r in chunk_dedup.remove_repeated_passages(spark, frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == first + [a + b for a, b in later] + [""] * 3
