@@ -1,11 +1,10 @@
 """Remove boilerplate lines: lines that many distinct sites share.
 
-One aggregation gives every distinct line a small HyperLogLog sketch of the
-sites it occurs on.  Sketches merge in partial aggregation, so a line on a
-third of all rows costs one row per task.  Lines whose estimate is near the
-threshold are then counted exactly.  A boilerplate line stays in the document
-with the smallest doc_id that has it, so no passage vanishes from the corpus,
-and goes from all others.
+The sites of every distinct line are counted exactly.  Partial aggregation
+merges the rows of a line and site first, so a line on a third of all rows costs
+one row per task and site.  A boilerplate line stays in the document with the
+smallest doc_id that has it, so no passage vanishes from the corpus, and goes
+from all others.
 
 Only built-in column functions run on the executors.
 """
@@ -18,10 +17,6 @@ from pyspark.sql import functions as F
 from snapload.fs import run_folder
 from snapload.sources.tables import read_table
 
-#: Relative error of the sketches, and how many errors from the threshold still count as near.
-SKETCH_ERROR = 0.1
-NEAR = 3.0
-
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, site, at, k1, k2): every line that isn't blank, as a 128-bit hash."""
@@ -34,22 +29,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def boilerplate_occurrences(spark: SparkSession, docs: DataFrame, min_sites: int = 8) -> DataFrame:
     """(doc_id, at): positions of lines found on ``min_sites`` or more sites, but for their first document."""
-    low, high = min_sites * (1 - NEAR * SKETCH_ERROR), min_sites * (1 + NEAR * SKETCH_ERROR)
-    spread = (
-        _lines(docs).groupBy("k1", "k2")
-        .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("first"))
-        .where(F.col("sites") >= low)
-    )
     folder = run_folder(spark, "line-spread")
-    spread.write.parquet(f"{folder}/spread")
+    (_lines(docs).groupBy("k1", "k2").agg(F.count_distinct("site").alias("sites"), F.min("doc_id").alias("first"))
+     .where(F.col("sites") >= min_sites).select("k1", "k2", "first").write.parquet(f"{folder}/spread"))
     spread = spark.read.parquet(f"{folder}/spread")
-    _lines(docs).join(spread, ["k1", "k2"]).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
-    exact = (
-        found.where(F.col("sites") <= high).select("k1", "k2", "site").distinct()
-        .groupBy("k1", "k2").count().where(F.col("count") < min_sites).select("k1", "k2")
-    )
-    return (found.join(exact, ["k1", "k2"], "left_anti")
+    return (_lines(docs).join(spread, ["k1", "k2"])
             .where(F.col("doc_id") != F.col("first")).select("doc_id", "at").distinct())
 
 

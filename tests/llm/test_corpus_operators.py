@@ -218,3 +218,11 @@ def test_repeats_go_to_their_last_byte_and_short_copies_whole(spark):
     texts = first + [a + p + b for (a, b), p in zip(later, passages)] + short
     got = {r["doc_id"]: r["text"] for r in chunk_dedup.remove_repeated_passages(spark, frame(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == first + [a + b for a, b in later] + [""] * 3
+
+
+def test_line_on_just_enough_sites_is_found(spark):
+    # The names are made up so that small approximate counters take these eight sites for five.
+    sites = [f"site{i}" for i in range(4680, 4688)]
+    texts = [f"own {i}\nshared by eight" for i in range(8)] + [f"own {i}\nshared by seven" for i in range(8, 15)]
+    got = {r["doc_id"]: r["text"] for r in line_spread.remove_boilerplate_lines(spark, frame(spark, texts, sites)).collect()}
+    assert got == dict(enumerate(texts)) | {i: f"own {i}" for i in range(1, 8)}
