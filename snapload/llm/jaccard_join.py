@@ -183,7 +183,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
             return sets.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("doc_id").alias(f"doc_{s}"), F.col("bits").alias(f"bits_{s}"))
 
         def more(s: str) -> DataFrame:
-            return sets.where(F.size("more_bits") > 0).select(F.col("doc_id").alias(f"doc_{s}"), F.col("more_bits").alias(f"bits_{s}"))
+            return sets.where(F.size("more_bits") > 0).select(F.col("set").alias(s), F.col("more_bits").alias(f"bits_{s}"))
 
         differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
         near = stored(
@@ -191,14 +191,22 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
             .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & possible(differ))
             .select("a", "b", "doc_a", "doc_b", "n_a", "n_b"), f"{name}-near")
         close = stored(
-            near.join(more("a"), "doc_a", "left").join(more("b"), "doc_b", "left")
+            near.join(more("a"), "a", "left").join(more("b"), "b", "left")
             .where(possible(F.coalesce(differ, F.lit(0)))).select("a", "b", "doc_a", "doc_b", "n_a", "n_b"), f"{name}-close")
-        needed = stored(close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct(), f"{name}-needed")
-        grams = stored(_batches(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), width,
-                                "doc_id long, grams array<long>", lambda ids, s: [ids, _lists(s)]), f"{name}-grams")
-        a, b = (grams.select(F.col("doc_id").alias(f"doc_{s}"), F.col("grams").alias(f"grams_{s}")) for s in "ab")
+        needed = stored(close.select(F.explode(F.array(*[F.struct(F.col(x).alias("set"), F.col(f"doc_{x}").alias("doc_id")) for x in "ab"])).alias("s"))
+                        .select("s.*").distinct(), f"{name}-needed")
+
+        def grams_of(texts: DataFrame) -> DataFrame:
+            return _batches(texts, width, "set long, grams array<long>",
+                            lambda _, s: [pa.array([_digest(x)[0] for x in s], pa.int64()), _lists(s)])
+
+        texts = docs.select("doc_id", "text")
+        unnamed = (grams_of(texts.where("doc_id IS NULL")).join(needed.where("doc_id IS NULL").select("set"), "set", "left_semi")
+                   .dropDuplicates(["set"]))
+        grams = stored(grams_of(texts.join(needed, "doc_id", "left_semi")).unionByName(unnamed), f"{name}-grams")
+        a, b = (grams.select(F.col("set").alias(s), F.col("grams").alias(f"grams_{s}")) for s in "ab")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
-        found = stored(close.join(a, "doc_a").join(b, "doc_b").where(_enough(common, F.col("n_a"), F.col("n_b"), percent))
+        found = stored(close.join(a, "a").join(b, "b").where(_enough(common, F.col("n_a"), F.col("n_b"), percent))
                        .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), f"{name}-links")
         drop_intermediate(spark, folder, *(f"{name}-{step}" for step in ("near", "close", "needed", "grams")))
         return found

@@ -226,3 +226,13 @@ def test_line_on_just_enough_sites_is_found(spark):
     texts = [f"own {i}\nshared by eight" for i in range(8)] + [f"own {i}\nshared by seven" for i in range(8, 15)]
     got = {r["doc_id"]: r["text"] for r in line_spread.remove_boilerplate_lines(spark, frame(spark, texts, sites)).collect()}
     assert got == dict(enumerate(texts)) | {i: f"own {i}" for i in range(1, 8)}
+
+
+def test_row_without_an_id_links_two_documents(spark):
+    words = [f"w{i}" for i in range(200)]
+    middle = [f"x{i}" if i in (20, 60, 100) else w for i, w in enumerate(words)]
+    last = [f"y{i}" if i in (40, 80, 120) else w for i, w in enumerate(middle)]
+    rows = [(1, " ".join(words)), (None, " ".join(middle)), (None, " ".join(middle)), (2, " ".join(last))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard_join.near_duplicate_components(spark, docs, 4, 85).where("doc_id IS NOT NULL").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(1, 1), (2, 1)}
