@@ -260,3 +260,34 @@ def feed_layout_drift(spark: SparkSession, tables: str) -> DataFrame:
         F.col("dominant_fields").cast("int").alias("dominant_fields"), "dominant_changed",
     )
 
+
+
+def snapshot_value_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per column, how far its values shifted between consecutive files of a feed.
+
+    ``drift`` is half the summed difference between the values' shares of the
+    lines: 0 for equal shares, 1 when no value occurs in both files.
+    ``unseen_rows`` counts lines whose value the earlier file doesn't have.
+    Values travel as 128-bit hashes, so long notes cost no more than codes.
+    """
+    out = None
+    for feed in C.FEEDS:
+        text = L.parse_text(C.lines(spark, tables, feed), feed)
+        sizes = sorted((r["file_name"], r["count"]) for r in L.data_lines(C.lines(spark, tables, feed)).groupBy("file_name").count().collect())
+        files = spark.createDataFrame([(i, n, size, *(sizes[i - 1] if i else (None, None))) for i, (n, size) in enumerate(sizes)],
+                                      "idx int, to_file string, lines long, from_file string, lines_before long")
+        values = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.xxhash64(f.name).alias("a"),
+                                              F.xxhash64(F.lit(feed), f.name).alias("b")) for f in layout(feed)]))
+        counted = text.select("file_name", values.alias("v")).groupBy("file_name", "v").count()
+        # A value's count goes to the pair in which its file is the later one, and to the next pair as the earlier one.
+        none = F.lit(0).cast("long")
+        sides = F.explode(F.array(*[F.struct(i.alias("idx"), n.alias("n"), before.alias("before"))
+                                    for i, n, before in ((F.col("idx"), F.col("count"), none), (F.col("idx") + 1, none, F.col("count")))]))
+        pairs = (counted.join(F.broadcast(files.select("idx", F.col("to_file").alias("file_name"))), "file_name")
+                 .select("v", sides.alias("s")).groupBy("s.idx", "v").agg(F.sum("s.n").alias("n"), F.sum("s.before").alias("before"))
+                 .join(F.broadcast(files.where("from_file IS NOT NULL")), "idx"))
+        apart = F.abs(F.col("n") / F.col("lines") - F.col("before") / F.col("lines_before"))
+        drift = pairs.groupBy("from_file", "to_file", "v.column_name").agg(
+            (F.sum(apart) / 2).alias("drift"), F.sum(F.when(F.col("before") == 0, F.col("n")).otherwise(0)).alias("unseen_rows"))
+        out = drift if out is None else out.unionByName(drift)
+    return out

@@ -138,3 +138,22 @@ FEED_LAYOUT_DRIFT_SQL = (
     "JOIN w USING (feed)"
 )
 
+
+
+def _drift(feed: str, table: str) -> str:
+    cols = [f.name for f in layout(feed)]
+    return (
+        f"SELECT * FROM (WITH {text_cte('t', feed, table)}, "
+        "f AS (SELECT file_name, count(*) AS lines, row_number() OVER (ORDER BY file_name) AS idx FROM t GROUP BY file_name), "
+        "v AS (" + " UNION ALL ".join(f"SELECT file_name, '{c}' AS c, {c} AS v, count(*) AS n FROM t GROUP BY ALL" for c in cols) + "), "
+        "s AS (SELECT idx, c, v, n / lines AS share, n FROM v JOIN f USING (file_name)), "
+        "j AS (SELECT coalesce(a.idx + 1, b.idx) AS idx, coalesce(a.c, b.c) AS c, abs(coalesce(b.share, 0) - coalesce(a.share, 0)) AS d, "
+        "CASE WHEN a.idx IS NULL THEN b.n ELSE 0 END AS u FROM s a FULL JOIN s b ON b.idx = a.idx + 1 AND a.c = b.c "
+        "AND a.v IS NOT DISTINCT FROM b.v) "
+        "SELECT a.file_name AS from_file, b.file_name AS to_file, c AS column_name, sum(d) / 2 AS drift, sum(u)::BIGINT AS unseen_rows "
+        "FROM j JOIN f b USING (idx) JOIN f a ON a.idx = b.idx - 1 GROUP BY ALL)"
+    )
+
+
+SNAPSHOT_VALUE_DRIFT_SQL = " UNION ALL ".join(
+    _drift(feed, table) for feed, table in (("member", "member_lines"), ("member_alt_id", "alt_id_lines"), ("member_coverage", "coverage_lines")))

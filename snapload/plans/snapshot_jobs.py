@@ -221,6 +221,26 @@ def member_key_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
                       (F.col("_last") == F.lit(last_idx)).alias("in_latest"))
 
 
+def member_snapshot_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest member snapshot, with missing required fields taken from earlier ones.
+
+    Each field has the value of the newest file in which the member's last row
+    holds one.  That is the latest file wherever it has a value, so a value that
+    is present never changes.  ``filled_columns`` names the fields from earlier files.
+    """
+    rows = keyed_snapshots(spark, tables, "member", "member_key")
+    newest = F.lit(rows.agg(F.max("file_name")).first()[0])
+    fields = [f for f in layout("member") if f.name != "member_key"]
+    required = [f.name for f in fields if not f.nullable]
+    known = rows.groupBy("member_key").agg(
+        F.max_by(F.struct(*[f.name for f in fields]), "file_name").alias("latest"), F.max("file_name").alias("file_name"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("file_name"))).alias(c) for c in required])
+    filled = [F.when(F.col(f"latest.{c}").isNull() & F.col(c).isNotNull(), F.lit(c)) for c in required]
+    return known.where(F.col("file_name") == newest).select(
+        "member_key", *[F.col(f.name if f.name in required else f"latest.{f.name}").alias(f.name) for f in fields],
+        F.array_compact(F.array(*filled)).alias("filled_columns"))
+
+
 # ---- merges ------------------------------------------------------------------
 
 SCD_FIELDS = [f.name for f in layout("member") if f.name != "member_key"]

@@ -112,6 +112,18 @@ MEMBER_KEY_LIFECYCLE_SQL = (
     "max(idx) = (SELECT max(idx) FROM f) AS in_latest FROM g GROUP BY member_key"
 )
 
+_REQUIRED = [f.name for f in layout("member") if not f.nullable and f.name != "member_key"]
+_OPTIONAL = [f.name for f in layout("member") if f.nullable]
+
+MEMBER_SNAPSHOT_REPAIR_SQL = (
+    f"WITH {_keyed('k', 'member', 'member_lines', 'member_key')}, l AS (SELECT * FROM k WHERE idx = (SELECT max(idx) FROM k_f)), "
+    "e AS (SELECT member_key, " + ", ".join(f"arg_max({c}, idx) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _REQUIRED) +
+    " FROM k WHERE idx < (SELECT max(idx) FROM k_f) GROUP BY member_key) SELECT l.member_key, "
+    + ", ".join(f"coalesce(l.{c}, e.{c}) AS {c}" for c in _REQUIRED) + ", " + ", ".join(f"l.{c}" for c in _OPTIONAL)
+    + ", list_filter([" + ", ".join(f"CASE WHEN l.{c} IS NULL AND e.{c} IS NOT NULL THEN '{c}' END" for c in _REQUIRED)
+    + "], lambda x: x IS NOT NULL) AS filled_columns FROM l LEFT JOIN e USING (member_key)"
+)
+
 _SCD = [f.name for f in layout("member") if f.name != "member_key"]
 
 MEMBER_HISTORY_SCD2_SQL = (
