@@ -4,14 +4,16 @@ Arrivals come as a stream of landing notices (directory, name, size,
 modification time), oldest first, such as a storage event feed or a
 listing job appends.  Each micro-batch:
 
-1. keeps files whose whole base name matches a feed pattern and ends in .gz;
+1. keeps files whose whole base name matches a feed pattern and ends in .gz,
+   and adds those that earlier notices announced too early;
 2. reads their rows as the load jobs do (member rows without a given name
    are dropped) and writes them, with ``file_name``, into the feed's ingest
    table under a folder named by the batch id;
-3. writes one log row per file with its row count (zero for an empty file).
+3. writes one log row per file with its row count (zero for an empty file, null
+   for one that isn't there yet and waits for the next batch or notice).
 
-The checkpoint records which notices were processed and which files were
-already seen, and both writes overwrite their own batch folder, so a batch
+The log tells which files earlier batches have loaded, and the checkpoint which
+notices were processed.  Both writes overwrite their own batch folder, so a batch
 replayed after a stop or a lost executor replaces its earlier partial output
 instead of duplicating it.
 """
@@ -58,20 +60,24 @@ LISTING_SCHEMA = T.StructType(
 def ingest_batch(spark: SparkSession, specs: list[FeedSpec], notices: DataFrame, batch_id: int,
                  landing_root: str, out: str, directory: str = "inbound") -> None:
     """Load the files announced in one micro-batch of arrival notices."""
-    listed = notices.where(F.col("directory") == directory).select("file_name").distinct().collect()
+    listed = {r[0] for r in notices.where(F.col("directory") == directory).select("file_name").distinct().collect()}
+    before = _log(spark, out).where(F.col("batch") < batch_id).groupBy("file_name").agg(F.max("rows_ingested").alias("n"))
+    earlier = before.where(F.col("n").isNull() | F.col("file_name").isin(list(listed))).collect()
+    listed |= {r["file_name"] for r in earlier if r["n"] is None}
+    listed -= {r["file_name"] for r in earlier if r["n"] is not None}
     log_rows = []
     for spec in specs:
         if spec.fields is None:
             continue
-        mine = sorted(r["file_name"] for r in listed if _match([spec], r["file_name"]))
+        mine = sorted(n for n in listed if _match([spec], n))
         if not mine:
             continue
         table = f"{out}/tables/{spec.feed}/batch={batch_id:012d}"
         # The listed size may be from the start of an upload, so every file that is there is opened.
-        readable = [p for n in mine if exists(spark, p := f"{landing_root.rstrip('/')}/{directory}/{n}")]
+        there = {n: p for n in mine if exists(spark, p := f"{landing_root.rstrip('/')}/{directory}/{n}")}
         counts = {}
-        if readable:
-            rows = csv_files.read_typed(spark, readable, spec.layout,
+        if there:
+            rows = csv_files.read_typed(spark, list(there.values()), spec.layout,
                                         check_date_format(spec.date_format), with_file=True)
             rows = not_null_filter(rows, spec.required_columns)
             rows.write.mode("overwrite").parquet(table)
@@ -80,7 +86,7 @@ def ingest_batch(spark: SparkSession, specs: list[FeedSpec], notices: DataFrame,
                 for r in spark.read.parquet(table).groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()
             }
         for name in mine:
-            log_rows.append((spec.feed, name, int(counts.get(name, 0))))
+            log_rows.append((spec.feed, name, int(counts.get(name, 0)) if name in there else None))
     if log_rows:
         spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{out}/files/batch={batch_id:012d}"
@@ -100,29 +106,30 @@ def start_landing_ingest(spark: SparkSession, specs: list[FeedSpec], notices: Da
                          available_now: bool = True) -> StreamingQuery:
     """Start ingesting the files that ``notices`` announce into ``state_root``.
 
-    Notices carry the listed size, so an empty file is logged with zero rows
-    without being opened.  A notice repeated for a file already logged is
-    harmless: the log keeps one row per file.
+    A notice repeated for a file already loaded is harmless.  A file announced
+    before it can be read is tried again with every later batch.
     """
     state_root = state_root.rstrip("/")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, specs, batch, batch_id, landing_root, state_root)
 
-    # A file announced twice is loaded once: notices are deduplicated in state.
-    once = notices.dropDuplicates(["directory", "file_name"])
-    writer = once.writeStream.option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(each)
+    writer = notices.writeStream.option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(each)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def ingested_files(spark: SparkSession, state_root: str) -> DataFrame:
     """One row per ingested file with the rows it contributed."""
-    path = f"{state_root.rstrip('/')}/files"
-    if not exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    log = spark.read.schema(LOG_SCHEMA).parquet(path)
-    return log.groupBy("feed", "file_name").agg(F.max("rows_ingested").alias("rows_ingested"))
+    loaded = _log(spark, state_root.rstrip("/")).where(F.col("rows_ingested").isNotNull())
+    return loaded.groupBy("feed", "file_name").agg(F.max("rows_ingested").alias("rows_ingested"))
+
+
+def _log(spark: SparkSession, out: str) -> DataFrame:
+    """The log rows of all batches, with the number of their ``batch``."""
+    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    path = f"{out}/files"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def ingest_table(spark: SparkSession, state_root: str, feed: str) -> DataFrame:

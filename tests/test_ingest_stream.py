@@ -65,6 +65,16 @@ def test_each_file_ingested_once_across_restart(spark):
         "member.20260103.gz": ("member", 0),
         "member.20251230.gz": ("member", 1),
     }
-    members = ingest_table(spark, state, "member")
+
+    # A file announced before it is there waits, and is loaded with the next notice of any file.
+    _notice(notices, 3, [("inbound", "member.20260104.gz", 99, t), ("inbound", "member.20260105.gz", 99, t)])
+    start_landing_ingest(spark, specs, arrival_notices(spark, notices, 1), f"{root}/landing", state).awaitTermination()
+    assert {r["file_name"] for r in ingested_files(spark, state).collect()} == set(got)
+    _gz(f"{inbound}/member.20260104.gz", MEMBER_LINES)
+    _notice(notices, 4, [("inbound", "member.20260105.gz", 99, t)])
+    start_landing_ingest(spark, specs, arrival_notices(spark, notices, 1), f"{root}/landing", state).awaitTermination()
+    late = {r["file_name"]: r["rows_ingested"] for r in ingested_files(spark, state).collect()}
+    assert late == {n: rows for n, (_, rows) in got.items()} | {"member.20260104.gz": 2}
+    members = ingest_table(spark, state, "member").where("file_name < 'member.20260104'")
     assert members.groupBy("file_name").count().count() == 2  # no file appended twice
     assert members.count() == 3
