@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapload.feeds import layout
-from snapload.fs import exists, run_folder
+from snapload.fs import exists, list_names, run_folder
 from snapload.plans import common as C
 from snapload.sources import lines as L
 from snapload.sources.tables import LINE_TABLES
@@ -308,22 +308,27 @@ def _newest_per_day(spark: SparkSession, tables: str) -> list[tuple]:
     return sorted((day, name) for day, name in newest)
 
 
-def _merge_all(spark: SparkSession, tables: str, merge, name: str) -> DataFrame:
-    """Fold every member snapshot, oldest first, into a table written per step."""
-    rows = keyed_snapshots(spark, tables, "member", "member_key")
-    folder = run_folder(spark, name)
-    state = None
-    for day, file_name in _newest_per_day(spark, tables):
-        snap = rows.where(F.col("file_name") == file_name)
-        nxt = merge(state, snap, day)
-        path = f"{folder}/through={day.isoformat()}"
-        nxt.write.mode("errorifexists").parquet(path)
-        state = spark.read.parquet(path)
-    return state
+def _merged_steps(spark: SparkSession, folder: str) -> list[str]:
+    """Finished merges of a table, oldest first: each has a folder named by the day merged through."""
+    steps = [n for n in list_names(spark, folder) if n.startswith("through=")]
+    return [f"{folder}/{n}" for n in steps if exists(spark, f"{folder}/{n}/_SUCCESS")]
+
+
+def _to_merge(spark: SparkSession, tables: str, folder: str, steps: list[str]) -> list[tuple[str, str, object]]:
+    """(folder of the step, file name, day) of the snapshots that are newer than all merged ones.
+
+    A repeated or older snapshot is left out, so merging it again changes nothing.
+    """
+    found = [(f"{folder}/through={day.isoformat()}", name, day) for day, name in _newest_per_day(spark, tables)]
+    return [s for s in found if not steps or s[0] > steps[-1]]
+
 
+def member_history_scd2(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Versioned member history with validity dates, merged snapshot by snapshot into ``table``.
 
-def member_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
-    """Versioned member history with validity dates, merged snapshot by snapshot.
+    ``table`` is a folder that keeps the history between runs (by default a new
+    one).  Only snapshots newer than those merged are merged.  A merge that was
+    cut short left no mark of success, and is written again.
 
     Only current versions take part in each merge.  A step writes its result
     once, partitioned by ``is_current``: the closed part holds just the
@@ -331,12 +336,12 @@ def member_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
     of the current table and the snapshot, not of the whole history.
     """
     rows = keyed_snapshots(spark, tables, "member", "member_key")
-    folder = run_folder(spark, "member_history")
-    current, steps = None, []
-    for day, file_name in _newest_per_day(spark, tables):
+    folder = (table or run_folder(spark, "member_history")).rstrip("/")
+    steps = _merged_steps(spark, folder)
+    current = _part(spark, steps[-1], True) if steps else None
+    for step, file_name, day in _to_merge(spark, tables, folder, steps):
         snap = rows.where(F.col("file_name") == file_name)
-        step = f"{folder}/through={day.isoformat()}"
-        scd2_merge(current, snap, day).write.mode("errorifexists").partitionBy("is_current").parquet(step)
+        scd2_merge(current, snap, day).write.mode("overwrite").partitionBy("is_current").parquet(step)
         steps.append(step)
         current = _part(spark, step, True)
     if current is None:
@@ -363,9 +368,20 @@ def _part(spark: SparkSession, step: str, current: bool) -> DataFrame:
     return df.select(*[c.split(" ")[0] for c in _HISTORY_SCHEMA.split(", ")])
 
 
-def member_current_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Current-member table after upserting every snapshot with soft deletes."""
-    c = _merge_all(spark, tables, upsert_merge, "member_current")
+def member_current_upsert(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Current-member table after upserting every newer snapshot into ``table``, with soft deletes.
+
+    ``table`` keeps the members between runs, as the history's table does.
+    """
+    rows = keyed_snapshots(spark, tables, "member", "member_key")
+    folder = (table or run_folder(spark, "member_current")).rstrip("/")
+    steps = _merged_steps(spark, folder)
+    c = spark.read.parquet(steps[-1]) if steps else None
+    for step, file_name, day in _to_merge(spark, tables, folder, steps):
+        upsert_merge(c, rows.where(F.col("file_name") == file_name), day).write.mode("overwrite").parquet(step)
+        c = spark.read.parquet(step)
+    if c is None:
+        c = upsert_merge(None, rows.limit(0), None)
     return c.select("member_key", "first_seen", "last_seen", "deleted_on", "given_name", "family_name",
                     "segment", "group_code", "updated_date")
 

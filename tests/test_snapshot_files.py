@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from snapload.plans import quality_jobs, snapshot_jobs
 
 
@@ -27,6 +30,26 @@ def test_the_last_file_of_a_day_is_merged(spark):
     assert [(r["given_name"], r["last_seen"].day) for r in snapshot_jobs.member_current_upsert(spark, root).collect()] == [("Cy", 4)]
 
 
+@pytest.mark.parametrize("merge", [snapshot_jobs.member_history_scd2, snapshot_jobs.member_current_upsert])
+def test_merging_again_changes_nothing(spark, merge):
+    tables, table = _tables(spark), tempfile.mkdtemp(prefix="merged-", dir="/tmp")
+    lines = spark.read.parquet(f"{tables}/member_lines.parquet")
+
+    def only(name: str, files: str) -> str:
+        lines.where(files).write.parquet(f"{table}/{name}/member_lines.parquet")
+        return f"{table}/{name}"
+
+    want = sorted(map(repr, merge(spark, tables).collect()))
+    merge(spark, only("first", "file_name < 'member.20260103'"), f"{table}/t").collect()
+    assert sorted(map(repr, merge(spark, tables, f"{table}/t").collect())) == want
+    for again in (tables, only("older", "file_name < 'member.20260102'")):
+        assert sorted(map(repr, merge(spark, again, f"{table}/t").collect())) == want
+    # A merge cut short has files but no mark of success.
+    os.rename(f"{table}/t/through=2026-01-04/_SUCCESS", f"{table}/marked")
+    assert sorted(map(repr, merge(spark, tables, f"{table}/t").collect())) == want
+    assert os.path.exists(f"{table}/t/through=2026-01-04/_SUCCESS")
+
+
 def test_files_without_data_rows_are_counted(spark):
     root = _tables(spark)
     trend = quality_jobs.snapshot_volume_trend(spark, root).orderBy("file_name").collect()
