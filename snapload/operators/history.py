@@ -37,6 +37,10 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# What a finish event also keeps of a load that could observe it.
+COUNTS = ["rows_read", "rows_loaded"]
+STORED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(c, T.LongType()) for c in COUNTS])
+
 STARTED = "Load Started"
 COMPLETED = "Load Completed successfully"
 FAILED = "Load Failed"
@@ -176,21 +180,25 @@ class EventStore:
 
     def append(self, **values) -> dict:
         now = datetime.now(timezone.utc)
-        row = {f.name: None for f in EVENT_SCHEMA.fields}
+        row = {f.name: None for f in STORED_SCHEMA.fields}
         row.update(values)
         row["event_id"] = row["event_id"] or self.new_event_id()
         row["recorded_at"] = row["recorded_at"] or now
-        df = self.spark.createDataFrame([tuple(row[f.name] for f in EVENT_SCHEMA.fields)], EVENT_SCHEMA)
+        df = self.spark.createDataFrame([tuple(row[f.name] for f in STORED_SCHEMA.fields)], STORED_SCHEMA)
         df.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/event-{row['event_id']}-{uuid.uuid4().hex[:8]}"
         )
         return row
 
     def events(self) -> DataFrame:
+        return self.stored().select(*EVENT_SCHEMA.fieldNames())
+
+    def stored(self) -> DataFrame:
+        """Events with the row counts that their loads observed (null in starts, and where none were)."""
         if not exists(self.spark, self.root):
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
+            return self.spark.createDataFrame([], STORED_SCHEMA)
         return (
-            self.spark.read.schema(EVENT_SCHEMA)
+            self.spark.read.schema(STORED_SCHEMA)
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .parquet(self.root)

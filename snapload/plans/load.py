@@ -11,6 +11,7 @@ history.  Publishing (repointing the serving view) is a separate step.
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -19,14 +20,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from snapload.feeds import FeedSpec, check_date_format, typed_schema
 from snapload.operators import history as H
 from snapload.operators import manifest as M
 from snapload.operators.targets import DependencyCatalog, live_table, standby_table
 from snapload.sources import csv_files
+from snapload.sources import lines as L
 from snapload.sources.landing import file_path
 
+log = logging.getLogger(__name__)
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("feed", T.StringType()),
@@ -86,7 +91,12 @@ class LoadResult:
 
 @dataclass
 class FeedLoader:
-    """Loads feeds of a landing area into A/B tables of a target."""
+    """Loads feeds of a landing area into A/B tables of a target.
+
+    With ``rejects_root``, the lines that break the feed's field count, types
+    or nullability are written there too, raw and with their reasons.  Both
+    outputs come from one scan of the file, and what is loaded stays the same.
+    """
 
     spark: SparkSession
     specs: list[FeedSpec]
@@ -97,6 +107,7 @@ class FeedLoader:
     events: H.EventStore
     run_start: datetime = field(default_factory=H.now_millis)
     directory: str = M.INBOUND
+    rejects_root: str | None = None
 
     # ---- planning -------------------------------------------------------
     def manifest(self) -> DataFrame:
@@ -128,14 +139,27 @@ class FeedLoader:
         return out
 
     # ---- rows -----------------------------------------------------------
-    def feed_rows(self, plan: FeedPlan) -> tuple[DataFrame, Observation, Observation]:
+    def judged_rows(self, plan: FeedPlan) -> DataFrame:
+        """Typed rows with ``ID``, the raw line and the reasons to reject it, kept on the executors' disks."""
+        fields, date_format = plan.spec.layout, check_date_format(plan.spec.date_format)
+        text = self.spark.read.text(file_path(self.landing_root, plan.directory or "", plan.file_name))
+        lines = text.select(F.lit(plan.file_name).alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+                            F.col("value").alias("line"))
+        parsed = surrogate_id(L.parse_text(lines, fields, keep_line=True, keep_count=True))
+        parsed = parsed.withColumn("why", L.reasons(fields, date_format))
+        return L.type_columns(parsed, fields, date_format, keep=("ID", "line_no", "line", "why")).persist(StorageLevel.DISK_ONLY)
+
+    def feed_rows(self, plan: FeedPlan, judged: DataFrame | None = None) -> tuple[DataFrame, Observation, Observation]:
         spec = plan.spec
         fields = spec.layout
         date_format = check_date_format(spec.date_format)
         path = file_path(self.landing_root, plan.directory or "", plan.file_name)
         read_obs, kept_obs = Observation(f"read_{spec.feed}"), Observation(f"kept_{spec.feed}")
-        df = csv_files.read_typed(self.spark, path, fields, date_format)
-        df = surrogate_id(df).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+        if judged is None:
+            df = surrogate_id(csv_files.read_typed(self.spark, path, fields, date_format))
+        else:
+            df = judged.select(*[f.name for f in fields], "ID")
+        df = df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
         parts = math.ceil((plan.size_bytes or 0) / GZIP_BYTES_PER_PARTITION)
         if parts > 1:
             # A gzip file is read by one task; spread the rows for the write.
@@ -173,9 +197,10 @@ class FeedLoader:
             self._record_failure(plan, spec.view_name, H.FAILED, size)
             return LoadResult(spec.feed, plan.file_name, None, None, "N",
                               f"cannot choose a standby table (catalog status {plan.live_status})")
-        table = plan.standby
+        table, judged = plan.standby, None
         try:
-            df, read_obs, kept_obs = self.feed_rows(plan)
+            judged = self.judged_rows(plan) if self.rejects_root else None
+            df, read_obs, kept_obs = self.feed_rows(plan, judged)
             schema = typed_schema(spec.layout).add("ID", T.LongType())
             self.target.ensure_table(table, schema)
         except Exception as exc:  # bad layout or date pattern: record and move on
@@ -188,6 +213,8 @@ class FeedLoader:
         try:
             self.target.truncate(table)
             self.target.append(table, df)
+            if judged is not None:
+                self._write_rejects(plan, judged)
             if getattr(self.target, "observes_writes", False):
                 rows, rows_read = int(kept_obs.get["rows"]), int(read_obs.get["rows"])
             else:
@@ -197,15 +224,36 @@ class FeedLoader:
                                load_finish=H.now_millis(), status_message=H.FAILED,
                                success="N", file_name=plan.file_name)
             return LoadResult(spec.feed, plan.file_name, table.upper(), None, "N", _message(exc))
+        finally:
+            if judged is not None:
+                judged.unpersist()
         self.events.append(event_kind="finish", table_name=table, load_start=load_start,
                            load_finish=H.now_millis(), status_message=H.COMPLETED,
-                           success="Y", file_name=plan.file_name)
+                           success="Y", file_name=plan.file_name, rows_read=rows_read, rows_loaded=rows)
         return LoadResult(spec.feed, plan.file_name, table.upper(), rows, "Y", H.COMPLETED,
                           rows_read=rows_read)
 
     def load_feed(self, feed: str) -> LoadResult:
         return self.load(self.plans()[feed])
 
+    # ---- counts and rejects ---------------------------------------------
+    def _write_rejects(self, plan: FeedPlan, judged: DataFrame) -> None:
+        bad = judged.select("line_no", "line", F.explode("why").alias("w")).select("line_no", "w.reason", "w.column_name", "line")
+        bad.write.mode("overwrite").parquet(f"{self.rejects_root}/feed={plan.spec.feed}/file_name={plan.file_name}")
+
+    def rejects(self) -> DataFrame:
+        """(feed, file_name, line_no, reason, column_name, line) of every load that kept its rejects."""
+        return self.spark.read.parquet(self.rejects_root).select("feed", "file_name", "line_no", "reason", "column_name", "line")
+
+    def row_counts(self) -> DataFrame:
+        """(feed, file_name, rows_read, rows_kept) of each feed's latest successful load, as that load counted them."""
+        tables = self.spark.createDataFrame([(s.feed, t.upper()) for s in self.specs for t in (s.table_a, s.table_b)],
+                                            "feed string, pair_table string")
+        done = self.events.stored().where("event_kind = 'finish' AND success = 'Y'")
+        latest = done.join(F.broadcast(tables), F.upper("table_name") == F.col("pair_table")).groupBy("feed").agg(
+            F.max_by(F.struct("file_name", "rows_read", "rows_loaded"), F.struct("load_start", "event_id")).alias("r"))
+        return latest.select("feed", "r.file_name", "r.rows_read", F.col("r.rows_loaded").alias("rows_kept"))
+
     # ---- all feeds ------------------------------------------------------
     def load_all(self, feeds: list[str] | None = None, max_parallel: int = 4) -> list[LoadResult]:
         """Load feeds concurrently; each one's failure is contained."""
@@ -218,31 +266,50 @@ class FeedLoader:
         return self.spark.createDataFrame([r.row() for r in results], OUTCOME_SCHEMA)
 
     def publish(self, results: list[LoadResult]) -> DataFrame:
-        """Repoint the view of every successfully loaded feed at its new table."""
+        """Repoint the view of every successfully loaded feed at its new table.
+
+        A view that can't be repointed turns its feed's result into a failure
+        and leaves the others to be published.
+        """
         by_feed = {s.feed: s for s in self.specs}
         published = []
         for r in results:
             if r.success != "Y":
                 continue
             spec = by_feed[r.feed]
-            self.target.publish(spec.view_name, r.target_table)
-            self.dependencies.record(spec.view_name, r.target_table)
+            try:
+                self.target.publish(spec.view_name, r.target_table)
+                self.dependencies.record(spec.view_name, r.target_table)
+            except Exception as exc:
+                r.success, r.status_message = "N", f"loaded, but not published: {_message(exc)}"
+                log.error("%s was %s", r.feed, r.status_message)
+                continue
             published.append(spec.feed)
         specs_df = M.specs_frame(self.spark, self.specs)
         live = live_table(specs_df, self.dependencies.current())
         return live.where(F.col("feed").isin(published)).select("view_name", "live_table")
 
     def restore_tables(self) -> None:
-        """Register tables and published views again where the catalog ended with an earlier session."""
+        """Register tables and published views again where the catalog ended with an earlier session.
+
+        A feed whose tables can't be registered is left to its own load, which
+        fails for the same reason and records it.
+        """
         live = live_table(M.specs_frame(self.spark, self.specs), self.dependencies.current()).where("status = 'ok'")
         served = {r["feed"]: r["live_table"] for r in live.collect()}
         for s in self.specs:
-            for table in (s.table_a, s.table_b):
-                if not self.target.holds(table):
-                    continue
-                self.target.ensure_table(table, typed_schema(s.layout).add("ID", T.LongType()))
-                if table.upper() == served.get(s.feed) and not self.target.knows(s.view_name):
-                    self.target.publish(s.view_name, table)
+            try:
+                self._restore(s, served.get(s.feed))
+            except Exception as exc:
+                log.error("tables of %s can't be registered: %s", s.feed, _message(exc))
+
+    def _restore(self, spec: FeedSpec, served: str | None) -> None:
+        for table in (spec.table_a, spec.table_b):
+            if not self.target.holds(table):
+                continue
+            self.target.ensure_table(table, typed_schema(spec.layout).add("ID", T.LongType()))
+            if table.upper() == served and not self.target.knows(spec.view_name):
+                self.target.publish(spec.view_name, table)
 
     def unpublished(self) -> list[LoadResult]:
         """Feeds whose latest attempt succeeded into a table that their view doesn't read yet."""

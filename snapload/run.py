@@ -47,6 +47,7 @@ def build_loader(spark: SparkSession, args: argparse.Namespace) -> FeedLoader:
         target=target,
         dependencies=deps,
         events=EventStore(spark, f"{state}/events"),
+        rejects_root=f"{state}/rejects" if getattr(args, "rejects", False) else None,
     )
 
 
@@ -64,6 +65,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--drop-create-views", action="store_true",
                    help="for databases without CREATE OR REPLACE VIEW")
     p.add_argument("--publish", action="store_true", help="repoint views after successful loads")
+    p.add_argument("--rejects", action="store_true", help="also write malformed lines, with reasons, under --state")
     p.add_argument("--resume", action="store_true", help="skip feeds whose latest file already loaded")
     return p.parse_args(argv)
 
@@ -79,7 +81,9 @@ def main(argv: list[str] | None = None) -> int:
         failed = outcome.where("action = 'fail' OR (action = 'load' AND rows_loaded IS NULL)").count() > 0
         outcome.show(truncate=False)
         if args.publish:
-            loader.publish(loader.unpublished()).show(truncate=False)
+            late = loader.unpublished()
+            loader.publish(late).show(truncate=False)
+            failed = failed or any(r.success != "Y" for r in late)
         return 1 if failed else 0
     results = loader.load_all()
     loader.outcomes(results).show(truncate=False)

@@ -47,10 +47,10 @@ def text_columns(fields: tuple[Field, ...]) -> list[Column]:
 
 
 def parse_text(
-    lines: DataFrame, feed: str, keep_line: bool = False, keep_count: bool = False
+    lines: DataFrame, feed: str | tuple[Field, ...], keep_line: bool = False, keep_count: bool = False
 ) -> DataFrame:
-    """One row per non-blank line: position plus the layout's fields as text."""
-    fields = layout(feed)
+    """One row per non-blank line: position plus the fields of the feed (or layout) as text."""
+    fields = layout(feed) if isinstance(feed, str) else feed
     df = split(lines, keep_line=keep_line)
     extra = [F.col("line")] if keep_line else []
     if keep_count:
@@ -82,6 +82,17 @@ def bad_type(fields: tuple[Field, ...], date_format: str = "yyyyMMdd") -> list[t
     return out
 
 
+def reasons(fields: tuple[Field, ...], date_format: str = "yyyyMMdd") -> Column:
+    """Array of (reason, column_name) for one parsed line with its field count, in reason order."""
+    def why(reason: str, name: str | None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(name).cast("string").alias("column_name"))
+
+    items = [F.when(F.col(N_FIELDS) != len(fields), why("field_count", None))]
+    items += [F.when(flag, why("bad_type", name)) for name, flag in bad_type(fields, date_format)]
+    items += [F.when(F.col(f.name).isNull(), why("null_required", f.name)) for f in fields if not f.nullable]
+    return F.filter(F.array(*items), lambda x: x.isNotNull())
+
+
 def snapshot_date(file_name: Column | str) -> Column:
     """The ``yyyyMMdd`` date in a feed file name (first eight-digit run)."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name

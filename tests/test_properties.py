@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -22,7 +23,8 @@ SLOW = settings(max_examples=6, deadline=None,
                 suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 
 # Field text: letters, digits, accents, inner blanks, commas and quotes.
-TEXT = st.text(alphabet=list('abcXYZ019 \t,"éñÅ-.'), max_size=12)
+# A backslash is text unless a quote follows it.
+TEXT = st.text(alphabet=list('abcXYZ019 \t,"éñÅ-.\\'), max_size=12).filter(lambda s: not re.search(r'\\[ \t]*("|$)', s))
 PAD = st.sampled_from(["", " ", "\t", "  ", " \t "])
 
 
@@ -73,6 +75,7 @@ def test_dialect_examples(spark):
         ("x", ["x"]),
         ("1,2,3,4", ["1", "2", "3", "4"]),
         (",,", [None, None, None]),
+        (r'"a\\b",c\d', [r"a\\b", r"c\d"]),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "line string")
     got = [r[0] for r in df.select(D.fields("line")).collect()]
@@ -90,7 +93,7 @@ def test_surrogate_ids_unique_under_any_partitioning(spark, n, parts):
 
 CLEAN_TEXT = st.one_of(
     st.none(),
-    st.text(alphabet=list('abcXYZ019 \t,"éñ-'), min_size=1, max_size=10)
+    st.text(alphabet=list('abcXYZ019 \t,"éñ-\\'), min_size=1, max_size=10)
     .map(lambda s: s.strip(" \t")).filter(bool),
 )
 DAY = st.one_of(st.none(), st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(9999, 12, 31)))

@@ -139,6 +139,44 @@ def test_an_invalid_pattern_fails_its_feed_only(spark):
     assert events.where("success = 'N'").count() == 1
 
 
+def _change_specs(spark, root: str, change) -> None:
+    specs = [r.asDict() for r in spark.read.parquet(f"{root}/settings/feed_specs.parquet").collect()]
+    spark.createDataFrame([change(s) for s in specs], "feed string, file_pattern string, view_name string, table_a string, "
+                          "table_b string, required_columns array<string>, date_format string",
+                          ).write.mode("overwrite").parquet(f"{root}/settings/feed_specs.parquet")
+
+
+def test_a_bad_table_name_fails_its_feed_only(spark):
+    root = _area(spark, with_missing_feed=False)
+    _change_specs(spark, root, lambda s: s | ({"table_a": "BAD-NAME"} if s["feed"] == "member_alt_id" else {}))
+    assert run.main(_args(root, "cli_name", "--publish")) == 1
+    assert spark.table("cli_name.MEMBER").count() == 2
+    assert spark.read.parquet(f"file://{root}/state/events/*").where("success = 'N'").count() == 1
+
+
+def test_a_view_that_fails_leaves_the_others_to_be_published(spark):
+    root = _area(spark, with_missing_feed=False)
+    _change_specs(spark, root, lambda s: s | ({"view_name": "NO-VIEW"} if s["feed"] == "member" else {}))
+    assert run.main(_args(root, "cli_view", "--publish")) == 1
+    assert spark.table("cli_view.MEMBERALTERNATE").count() == 3
+
+
+def test_rejects_are_written_beside_the_same_load(spark):
+    root = _area(spark, with_missing_feed=False)
+    assert run.main(_args(root, "cli_plain")) == 0
+    plain = spark.table("cli_plain.MEMBER_A").drop("ID").collect()
+    args = run.parse_args([*_args(root, "cli_rejects"), "--rejects"])
+    args.state += "-rejects"
+    loader = run.build_loader(spark, args)
+    assert [r.success for r in loader.load_all()] == ["Y", "Y"]
+    assert sorted(map(repr, spark.table("cli_rejects.MEMBER_A").drop("ID").collect())) == sorted(map(repr, plain))
+    got = loader.rejects().where("feed = 'member'").groupBy("line").agg({"reason": "count"}).collect()
+    # The short line has too few fields and lacks five required ones.
+    assert {r[0]: r[1] for r in got} == {MEMBER_LINES[1]: 1, MEMBER_LINES[3]: 1, MEMBER_LINES[4]: 6}
+    counts = {r["feed"]: (r["file_name"], r["rows_read"], r["rows_kept"]) for r in loader.row_counts().collect()}
+    assert counts == {"member": ("member.20260102.gz", 4, 2), "member_alt_id": ("member_alt_id.20260102.gz", 3, 3)}
+
+
 def test_listing_keeps_empty_files_under_a_repeated_folder_name(spark):
     root = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
     _write_gz(f"{root}/landing/enroll/landing/inbound/member.20260101.gz", MEMBER_LINES)
