@@ -3,9 +3,12 @@
 Identical sets of n-grams count once, however many documents have them.  Each
 set then publishes signatures, so that two similar sets share at least one:
 
-* n-grams have one global order: rare ones first, then frequent ones, by hash.
-* A set of size s may lack d n-grams of a similar set, so its first d + 1 rare
-  n-grams suffice as signatures, one each.
+* n-grams have one global order, by the number of texts that have them.  These
+  counts cover all texts: the n-grams are dealt by hash in packed arrays, and
+  only those found in several texts come back to their sets.
+* A set of size s may lack d n-grams of a similar set, so its first d + 1
+  n-grams suffice as signatures, one each.  Those of one text only come first and
+  needn't be published, so a text without near duplicates mostly has none.
 * A set with too few rare n-grams goes on to frequent ones.  These fall into
   classes, and every pair within a class is a signature.  Each class needs one
   n-gram more before it counts, so the prefix is extended to match.  The number
@@ -13,11 +16,11 @@ set then publishes signatures, so that two similar sets share at least one:
   n-gram; sets publish for their own size range and the next one, where all
   sets similar to them do too.
 
-Sets that share a signature are compared with one of them first, and again with
-others where they are still in several components.  Only then are the remaining
+While many pairs of a signature are in different components, the sets of its
+largest group are compared with a few of them first.  Only then are the remaining
 pairs between components compared.  So a group of n close copies costs a few n
-comparisons, and no link between different components is lost.  A bound from parity bitmaps drops most
-false pairs before the n-grams themselves are compared.
+comparisons, and no link between different components is lost.  A bound from
+parity bitmaps drops most false pairs before the n-grams themselves are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +38,14 @@ from snapload.llm.spans import LOWER, blocks, mix, span_hashes, word_spans
 from snapload.operators.graph import edge_components
 from snapload.sources.tables import read_table
 
-#: An n-gram is frequent if one batch of texts has it in so many of them.
-FREQUENT_DOCS = 3
-#: Frequent n-grams sent to all tasks, most common first: the bound of the broadcast.  Others count as rare.
-MAX_FREQUENT = 1_000_000
-#: Rounds in which the sets of a signature meet one of them only, another one each time.
-STAR_ROUNDS = 3
+#: An n-gram in so many texts is frequent.
+FREQUENT = 1000
+#: N-grams that a task packs at once, and that meet in a task to be counted.
+PACKED, COUNTED = 1 << 22, 1 << 22
+#: Other sets that each set of a large group is compared with per round, and rounds at most.
+CENTRES, STAR_ROUNDS = 32, 6
 #: N-grams of a set per class of frequent n-grams.
-CLASS_SIZE = 40
+CLASS_SIZE = 8
 #: Bits of the parity bitmaps: those of all sets, and those that long sets have besides.
 SHORT_BITS, LONG_BITS = 512, 8192
 
@@ -64,26 +68,25 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     return [np.unique(grams[a:max(a + 1, b - width + 1)]) if b > a else grams[:0] for a, b in zip(upto[:-1], upto[1:])]
 
 
-def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two different sets with at least ``percent`` % similarity share one or more."""
-    n = len(grams)
-    if n < 2:
-        return grams[:0]
-    needed = n - -(-percent * n // 100) + 1
-    common = np.zeros(n, bool)
-    if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
-    rare = grams[~common][:needed]
-    if len(rare) == needed:
+def signatures(grams: np.ndarray, texts: np.ndarray, missing: int, size: int, percent: int, frequent: int) -> np.ndarray:
+    """Hashes of which two different sets with at least ``percent`` % similarity share one or more.
+
+    ``grams`` are the set's n-grams that other texts have too, in global order,
+    ``texts`` their counts, and ``missing`` is how many of them are still needed.
+    Those in ``frequent`` texts or more count in pairs.
+    """
+    common = texts >= frequent
+    rare = grams[~common][:missing]
+    if len(rare) == missing:
         return rare
     hot, out = grams[common], [rare]
-    band = int(np.log(n) / np.log(100 / percent))
+    band = int(np.log(size) / np.log(100 / percent))
     for b in (band, band + 1):
         classes = max(1, int((100 / percent) ** (b - 1)) // CLASS_SIZE)
         kind = (mix(hot) % np.uint64(classes)).astype(np.int64)
         first = np.zeros(len(hot), bool)
         first[np.unique(kind, return_index=True)[1]] = True
-        prefix = int(np.searchsorted(np.cumsum(~first), needed - len(rare))) + 1
+        prefix = int(np.searchsorted(np.cumsum(~first), missing - len(rare))) + 1
         order = np.argsort(kind[:prefix], kind="stable")
         tokens, kinds = hot[:prefix][order], kind[:prefix][order]
         for gap in range(1, prefix):
@@ -94,6 +97,83 @@ def signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     return np.concatenate(out)
 
 
+def _packed(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams of many sets, dealt into 2 ** ``bits`` parts by hash.
+
+    A row has the further 32 bits of the hashes, and the places of their sets in
+    the pack.  One row more per pack, in a part of its own, has the sets' names and sizes.
+    """
+    def pack(sets: list[np.ndarray], number: int) -> pa.RecordBatch:
+        grams, sizes = np.concatenate(sets), np.array([len(s) for s in sets], np.int32)
+        part = (grams >> np.uint64(64 - bits)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        rest = (grams >> np.uint64(32 - bits)).astype(np.uint32)[order]
+        owner = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
+        held, start = np.unique(part[order], return_index=True)
+        cuts = [*start.tolist(), len(grams)]
+        rows = [(p, number, rest[a:b].tobytes(), owner[a:b].tobytes()) for p, a, b in zip(held.tolist(), cuts[:-1], cuts[1:])]
+        rows.append((-1 - number % (1 << bits), number, sizes.tobytes(), np.array([_digest(s)[0] for s in sets], np.int64).tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                          ["part", "pack", "grams", "owners"])
+
+    number, sets, held = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        for _, data, offsets in blocks(batch.column(0)):
+            for s in shingle_sets(data, offsets, width):
+                if len(s):
+                    sets.append(s)
+                    held += len(s)
+                if held >= PACKED or len(sets) == 1 << 16:
+                    yield pack(sets, number)
+                    number, sets, held = number + 1, [], 0
+    if sets:
+        yield pack(sets, number)
+
+
+def _shared_grams(part: pa.Table) -> pa.Table:
+    """Those n-grams of a part that several sets have, back in the packs they came from."""
+    number, packs = part["part"][0].as_py(), part["pack"].to_pylist()
+    grams, owners = part["grams"].to_pylist(), part["owners"].to_pylist()
+    if number < 0:
+        return pa.table({"pack": pa.array(packs, pa.int64()), "grams": pa.array(grams, pa.binary()),
+                         "texts": pa.nulls(len(packs), pa.binary()), "owners": pa.array(owners, pa.binary())})
+    rest = np.frombuffer(b"".join(grams), np.uint32)
+    owner = np.frombuffer(b"".join(owners), np.uint16)
+    row = np.repeat(np.arange(len(packs)), [len(o) // 2 for o in owners])
+    order = np.argsort(rest, kind="stable")
+    new = np.flatnonzero(np.concatenate([[True], rest[order][1:] != rest[order][:-1]]))
+    count = np.empty(len(rest), np.int32)
+    runs = np.diff([*new, len(rest)])
+    count[order] = np.repeat(runs, runs)
+    at = np.flatnonzero(count > 1)
+    cuts = np.searchsorted(row[at], np.arange(len(packs) + 1))
+    whole = (np.uint64(number) << np.uint64(32)) | rest[at].astype(np.uint64)
+    rows = [(packs[i], whole[a:b].tobytes(), count[at[a:b]].tobytes(), owner[at[a:b]].tobytes())
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    columns = list(zip(*rows)) or [[]] * 4
+    return pa.table({n: pa.array(c, t) for n, c, t in zip(("pack", "grams", "texts", "owners"), columns, (pa.int64(), *[pa.binary()] * 3))})
+
+
+def _published(percent: int, frequent: int):
+    def run(pack: pa.Table) -> pa.Table:
+        """(sig, set) of the sets of one pack."""
+        rows = pack.to_pylist()
+        names = next(r for r in rows if r["texts"] is None)
+        size, name = np.frombuffer(names["grams"], np.int32).astype(np.int64), np.frombuffer(names["owners"], np.int64)
+        grams, texts, owner = (np.frombuffer(b"".join(r[c] for r in rows if r["texts"] is not None), t)
+                               for c, t in (("grams", np.uint64), ("texts", np.int32), ("owners", np.uint16)))
+        order = np.lexsort((grams, texts, owner))
+        grams, texts = grams[order], texts[order]
+        upto = np.searchsorted(owner[order], np.arange(len(size) + 1))
+        # Of the first n-grams that a similar set must share one of, those of this set alone come first.
+        missing = size + (-percent * size // 100) + 1 - (size - np.diff(upto))
+        found = [(name[i], signatures(grams[upto[i]:upto[i + 1]], texts[upto[i]:upto[i + 1]], int(missing[i]), int(size[i]), percent, frequent))
+                 for i in np.flatnonzero(missing > 0)]
+        sigs = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in found)]).view(np.int64)
+        return pa.table({"sig": sigs, "set": np.repeat(np.array([n for n, _ in found], np.int64), [len(s) for _, s in found])})
+    return run
+
+
 def _bitmap(grams: np.ndarray, size: int) -> np.ndarray:
     """Parity of the number of n-grams per bit: two bitmaps differ in no more bits than the sets in n-grams."""
     bits = np.bincount((mix(grams) % np.uint64(size)).astype(np.int64), minlength=size) & 1
@@ -126,20 +206,20 @@ def _digest(grams: np.ndarray) -> tuple[int, int]:
 
 
 def _describe(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
-    """Size, digests and bitmaps of each set; the batch's frequent n-grams go with its first row."""
-    grams, count = np.unique(np.concatenate(sets), return_counts=True)
-    hot = grams[count >= FREQUENT_DOCS]
+    """Size, digests and bitmaps of each set."""
+    none = np.zeros(0, np.int64)
     digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
     return [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
             _lists([_bitmap(s, SHORT_BITS) for s in sets]),
-            _lists([_bitmap(s, LONG_BITS) if len(s) > 2 * SHORT_BITS else hot[:0].view(np.int64) for s in sets]), _lists([hot] + [hot[:0]] * (len(sets) - 1))]
+            _lists([_bitmap(s, LONG_BITS) if len(s) > 2 * SHORT_BITS else none for s in sets])]
 
 
 def _enough(common: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (a + b - common)
 
 
-def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80,
+                              frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
     Documents link if their sets' intersection is at least ``percent`` % of the
@@ -154,17 +234,14 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    described = stored(_batches(docs, width, "doc_id long, n long, set long, check long, bits array<long>, more_bits array<long>, hot array<long>",
+    described = stored(_batches(docs, width, "doc_id long, n long, set long, check long, bits array<long>, more_bits array<long>",
                                 _describe), "described")
-    hot = described.select(F.explode("hot").alias("g")).groupBy("g").count().orderBy(F.desc("count"), "g").limit(MAX_FREQUENT)
-    frequent = spark.sparkContext.broadcast(np.sort(np.array([r["g"] for r in hot.select("g").collect()], np.int64).view(np.uint64)))
-
-    def publish(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
-        parts = [signatures(s, frequent.value, percent) for s in sets]
-        names = np.repeat([_digest(s)[0] for s in sets], [len(p) for p in parts]).astype(np.int64)
-        return [pa.array(np.concatenate(parts).view(np.int64)), pa.array(names)]
-
-    published = stored(_batches(docs, width, "sig long, set long", publish), "published")
+    total = described.agg(F.sum("n")).first()[0] or 0
+    bits = max(5, (total // COUNTED).bit_length())
+    published = stored(
+        docs.select("text").mapInArrow(lambda batches: _packed(batches, width, bits), "part long, pack long, grams binary, owners binary")
+        .groupBy("part").applyInArrow(_shared_grams, "pack long, grams binary, texts binary, owners binary")
+        .groupBy("pack").applyInArrow(_published(percent, frequent), "sig long, set long"), "published")
     shared = published.groupBy("sig").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo < hi").select("sig")
     placed = stored(published.join(shared, "sig").distinct().withColumn("part", F.col("set")), "members")
     drop_intermediate(spark, folder, "published")
@@ -211,12 +288,20 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         drop_intermediate(spark, folder, *(f"{name}-{step}" for step in ("near", "close", "needed", "grams")))
         return found
 
-    links = None
+    links = stored(placed.select(F.col("set").alias("src"), F.col("set").alias("dst")).limit(0), "none")
     for i in range(STAR_ROUNDS):
-        centre = placed.groupBy("sig").agg(
-            F.min_by("set", F.xxhash64("set", F.lit(i))).alias("a"), F.min_by("part", F.xxhash64("set", F.lit(i))).alias("part_a"))
-        new = linked(placed.join(centre, "sig").where("part != part_a").select("a", F.col("set").alias("b")).distinct(), f"star{i}")
-        links = new if links is None else links.unionByName(new)
+        # Pairs between components, from the sizes of the groups and of their parts.
+        sizes = placed.groupBy("sig", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("sig").agg(
+            F.sum("n").alias("size"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
+        if (sizes.agg(F.sum("open")).first()[0] or 0) <= placed.count():
+            break
+        # Each set goes by its largest group, so that it meets the same few others once, not under every signature.
+        largest = placed.join(sizes.select("sig", "size"), "sig").groupBy("set", "part").agg(F.max_by("sig", F.struct("size", "sig")).alias("sig"))
+        order = F.xxhash64("set", F.lit(i))
+        centre = largest.groupBy("sig", F.pmod(order, F.lit(CENTRES)).alias("k")).agg(
+            F.min_by("set", order).alias("a"), F.min_by("part", order).alias("part_a"))
+        new = linked(largest.join(centre, "sig").where("part != part_a").select("a", F.col("set").alias("b")).distinct(), f"star{i}")
+        links = links.unionByName(new)
         parts = stored(edge_components(spark, links), f"parts{i}")
         placed = placed.join(parts, placed["set"] == parts["node"], "left").select("sig", "set", F.coalesce("component", "set").alias("part"))
         open_ = placed.groupBy("sig").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("sig")

@@ -107,7 +107,8 @@ def test_format_preferences(spark):
     assert len(got[4]["chosen_mask"]) == 1 and got[4]["rejected_mask"] == []
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("frequent", [jaccard_join.FREQUENT, 4])
+def test_near_duplicates_match_brute_force(spark, frequent):
     base = [prose(n) for n in (3, 12, 60, 60, 200)]
     texts = odd_texts() + base + base
     for text in base * 12:
@@ -125,7 +126,7 @@ def test_near_duplicates_match_brute_force(spark):
             for j, y in enumerate(sets[:i]):
                 if x and y and 100 * len(x & y) >= 85 * len(x | y):
                     root[i] = root[j] = min(root[i], root[j])
-    got = jaccard_join.near_duplicate_components(spark, frame(spark, texts), 4, 85).collect()
+    got = jaccard_join.near_duplicate_components(spark, frame(spark, texts), 4, 85, frequent).collect()
     assert {tuple(r) for r in got} == {(i, len(s), root[i]) for i, s in enumerate(sets)}
     assert jaccard_join.near_duplicate_components(spark, frame(spark, texts).limit(0)).count() == 0
 
