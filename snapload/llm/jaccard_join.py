@@ -16,9 +16,9 @@ set then publishes signatures, so that two similar sets share at least one:
   n-gram; sets publish for their own size range and the next one, where all
   sets similar to them do too.
 
-While many pairs of a signature are in different components, the sets of its
-largest group are compared with a few of them first.  Only then are the remaining
-pairs between components compared.  So a group of n close copies costs a few n
+While many pairs of a signature are in different components, every set is first
+compared with a few others of its largest group.  When that no longer helps, the
+remaining pairs between components are compared.  So a group of n close copies costs a few n
 comparisons, and no link between different components is lost.  A bound from
 parity bitmaps drops most false pairs before the n-grams themselves are compared.
 """
@@ -26,6 +26,7 @@ parity bitmaps drops most false pairs before the n-grams themselves are compared
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,10 @@ from snapload.sources.tables import read_table
 FREQUENT = 1000
 #: N-grams that a task packs at once, and that meet in a task to be counted.
 PACKED, COUNTED = 1 << 22, 1 << 22
-#: Other sets that each set of a large group is compared with per round, and rounds at most.
-CENTRES, STAR_ROUNDS = 32, 6
+#: Other sets that each set of a large group is compared with per round.
+CENTRES = 16
+#: Signatures that a set names beside each of its signatures, so that two sets meet under the first common one.
+NAMED = 8
 #: N-grams of a set per class of frequent n-grams.
 CLASS_SIZE = 8
 #: Bits of the parity bitmaps: those of all sets, and those that long sets have besides.
@@ -142,13 +145,13 @@ def _shared_grams(part: pa.Table) -> pa.Table:
     row = np.repeat(np.arange(len(packs)), [len(o) // 2 for o in owners])
     order = np.argsort(rest, kind="stable")
     new = np.flatnonzero(np.concatenate([[True], rest[order][1:] != rest[order][:-1]]))
-    count = np.empty(len(rest), np.int32)
+    texts = np.empty(len(rest), np.int32)
     runs = np.diff([*new, len(rest)])
-    count[order] = np.repeat(runs, runs)
-    at = np.flatnonzero(count > 1)
+    texts[order] = np.repeat(runs, runs)
+    at = np.flatnonzero(texts > 1)
     cuts = np.searchsorted(row[at], np.arange(len(packs) + 1))
     whole = (np.uint64(number) << np.uint64(32)) | rest[at].astype(np.uint64)
-    rows = [(packs[i], whole[a:b].tobytes(), count[at[a:b]].tobytes(), owner[at[a:b]].tobytes())
+    rows = [(packs[i], whole[a:b].tobytes(), texts[at[a:b]].tobytes(), owner[at[a:b]].tobytes())
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     columns = list(zip(*rows)) or [[]] * 4
     return pa.table({n: pa.array(c, t) for n, c, t in zip(("pack", "grams", "texts", "owners"), columns, (pa.int64(), *[pa.binary()] * 3))})
@@ -289,12 +292,15 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         return found
 
     links = stored(placed.select(F.col("set").alias("src"), F.col("set").alias("dst")).limit(0), "none")
-    for i in range(STAR_ROUNDS):
+    before = float("inf")
+    for i in count():
         # Pairs between components, from the sizes of the groups and of their parts.
         sizes = placed.groupBy("sig", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("sig").agg(
             F.sum("n").alias("size"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
-        if (sizes.agg(F.sum("open")).first()[0] or 0) <= placed.count():
+        left = sizes.agg(F.sum("open")).first()[0] or 0
+        if left <= placed.count() or left > before / 2:
             break
+        before = left
         # Each set goes by its largest group, so that it meets the same few others once, not under every signature.
         largest = placed.join(sizes.select("sig", "size"), "sig").groupBy("set", "part").agg(F.max_by("sig", F.struct("size", "sig")).alias("sig"))
         order = F.xxhash64("set", F.lit(i))
@@ -307,8 +313,12 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         open_ = placed.groupBy("sig").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("sig")
         placed = stored(placed.join(open_, "sig"), f"open{i}")
         drop_intermediate(spark, folder, f"open{i - 1}" if i else "members", f"parts{i}")
-    other = placed.select("sig", F.col("set").alias("b"), F.col("part").alias("part_b"))
-    across = placed.withColumnRenamed("set", "a").join(other, "sig").where("part < part_b").select("a", "b").distinct()
+    # Sets of one group share many signatures.  Where both name a smaller common one, they meet there.
+    named = placed.groupBy("set").agg(F.slice(F.sort_array(F.collect_set("sig")), 1, NAMED).alias("named"))
+    placed = placed.join(named, "set")
+    other = placed.select("sig", F.col("set").alias("b"), F.col("part").alias("part_b"), F.col("named").alias("named_b"))
+    met = F.exists("named", lambda t: (t < F.col("sig")) & F.array_contains("named_b", t))
+    across = placed.withColumnRenamed("set", "a").join(other, "sig").where((F.col("part") < F.col("part_b")) & ~met).select("a", "b").distinct()
     links = links.unionByName(linked(across, "rest"))
 
     found = stored(edge_components(spark, links), "components")
