@@ -314,11 +314,14 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         placed = stored(placed.join(open_, "sig"), f"open{i}")
         drop_intermediate(spark, folder, f"open{i - 1}" if i else "members", f"parts{i}")
     # Sets of one group share many signatures.  Where both name a smaller common one, they meet there.
+    # The bitmaps are compared right there, so that pairs too far apart never leave the join.
     named = placed.groupBy("set").agg(F.slice(F.sort_array(F.collect_set("sig")), 1, NAMED).alias("named"))
-    placed = placed.join(named, "set")
-    other = placed.select("sig", F.col("set").alias("b"), F.col("part").alias("part_b"), F.col("named").alias("named_b"))
-    met = F.exists("named", lambda t: (t < F.col("sig")) & F.array_contains("named_b", t))
-    across = placed.withColumnRenamed("set", "a").join(other, "sig").where((F.col("part") < F.col("part_b")) & ~met).select("a", "b").distinct()
+    placed = placed.join(named, "set").join(sets.groupBy("set").agg(F.first("n").alias("n"), F.first("bits").alias("bits")), "set")
+    one, two = (placed.select("sig", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "part", "named", "n", "bits")]) for x in "ab")
+    met = F.exists("named_a", lambda t: (t < F.col("sig")) & F.array_contains("named_b", t))
+    differ = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(SHORT_BITS // 64)), F.lit(0))
+    across = (one.join(two, "sig").where((F.col("part_a") < F.col("part_b")) & ~met & possible(differ))
+              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
     links = links.unionByName(linked(across, "rest"))
 
     found = stored(edge_components(spark, links), "components")
