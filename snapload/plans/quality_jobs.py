@@ -276,18 +276,24 @@ def snapshot_value_drift(spark: SparkSession, tables: str) -> DataFrame:
         sizes = sorted((r["file_name"], r["count"]) for r in L.data_lines(C.lines(spark, tables, feed)).groupBy("file_name").count().collect())
         files = spark.createDataFrame([(i, n, size, *(sizes[i - 1] if i else (None, None))) for i, (n, size) in enumerate(sizes)],
                                       "idx int, to_file string, lines long, from_file string, lines_before long")
-        values = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.xxhash64(f.name).alias("a"),
-                                              F.xxhash64(F.lit(feed), f.name).alias("b")) for f in layout(feed)]))
-        counted = text.select("file_name", values.alias("v")).groupBy("file_name", "v").count()
+        # File and column are one number, so that a counted value takes three of them and no texts.
+        columns = [f.name for f in layout(feed)]
+        width = len(columns)
+        values = F.explode(F.array(*[F.struct((F.col("idx") * width + i).alias("place"), F.xxhash64(name).alias("a"),
+                                              F.xxhash64(F.lit(feed), name).alias("b")) for i, name in enumerate(columns)]))
+        counted = (text.join(F.broadcast(files.select("idx", F.col("to_file").alias("file_name"))), "file_name")
+                   .select(values.alias("v")).select("v.*").groupBy("place", "a", "b").count())
         # A value's count goes to the pair in which its file is the later one, and to the next pair as the earlier one.
         none = F.lit(0).cast("long")
-        sides = F.explode(F.array(*[F.struct(i.alias("idx"), n.alias("n"), before.alias("before"))
-                                    for i, n, before in ((F.col("idx"), F.col("count"), none), (F.col("idx") + 1, none, F.col("count")))]))
-        pairs = (counted.join(F.broadcast(files.select("idx", F.col("to_file").alias("file_name"))), "file_name")
-                 .select("v", sides.alias("s")).groupBy("s.idx", "v").agg(F.sum("s.n").alias("n"), F.sum("s.before").alias("before"))
+        sides = F.explode(F.array(*[F.struct(place.alias("place"), n.alias("n"), before.alias("before")) for place, n, before in (
+            (F.col("place"), F.col("count"), none), (F.col("place") + width, none, F.col("count")))]))
+        pairs = (counted.select("a", "b", sides.alias("s")).groupBy("s.place", "a", "b")
+                 .agg(F.sum("s.n").alias("n"), F.sum("s.before").alias("before"))
+                 .withColumn("idx", F.floor(F.col("place") / width))
                  .join(F.broadcast(files.where("from_file IS NOT NULL")), "idx"))
         apart = F.abs(F.col("n") / F.col("lines") - F.col("before") / F.col("lines_before"))
-        drift = pairs.groupBy("from_file", "to_file", "v.column_name").agg(
+        column = F.array(*[F.lit(name) for name in columns])[F.pmod("place", F.lit(width))]
+        drift = pairs.groupBy("from_file", "to_file", column.alias("column_name")).agg(
             (F.sum(apart) / 2).alias("drift"), F.sum(F.when(F.col("before") == 0, F.col("n")).otherwise(0)).alias("unseen_rows"))
         out = drift if out is None else out.unionByName(drift)
     return out
