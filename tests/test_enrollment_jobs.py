@@ -51,6 +51,15 @@ def test_blocks_of_a_period_are_its_days(spark):
     assert {(r["k"], r["day"]): r["periods"] for r in got} == {(i, d): int(spans[i][0] <= d <= spans[i][1]) for i, d in days}
 
 
+def test_few_periods_of_a_key_are_not_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(day_blocks, "blocks_of_period", lambda start, end: F.array(F.raise_error(F.lit("cut into blocks")).cast("long")))
+    periods = spark.createDataFrame([("a", EPOCH, None), ("a", EPOCH + dt.timedelta(5), EPOCH + dt.timedelta(9))],
+                                    "k string, start_date date, end_date date")
+    got = day_blocks.holding(spark.createDataFrame([("a", 4), ("a", 5), ("a", 10), ("b", 5)], "k string, day int"),
+                             periods, "k", F.struct("start_date")).collect()
+    assert {(r["k"], r["day"]): r["periods"] for r in got} == {("a", 4): 1, ("a", 5): 2, ("a", 10): 1, ("b", 5): 0}
+
+
 def test_eligibility_is_one_row_per_request(spark):
     rows, rnd = made_coverage(400), random.Random(3)
     asked = [(i, rnd.choice(["hot", "a", "b", "none", None]), EPOCH + dt.timedelta(rnd.randint(-500, 25_000))) for i in range(300)]
