@@ -107,15 +107,22 @@ def _packed(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterato
     the pack.  One row more per pack, in a part of its own, has the sets' names and sizes.
     """
     def pack(sets: list[np.ndarray], number: int) -> pa.RecordBatch:
-        grams, sizes = np.concatenate(sets), np.array([len(s) for s in sets], np.int32)
-        part = (grams >> np.uint64(64 - bits)).astype(np.int32)
+        sizes, names = np.array([len(s) for s in sets], np.int32), np.array([_digest(s)[0] for s in sets], np.int64)
+        grams = np.concatenate(sets)
+        sets.clear()  # a pack is large, so nothing of it is held twice
+        part = (grams >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int32)
         order = np.argsort(part, kind="stable")
-        rest = (grams >> np.uint64(32 - bits)).astype(np.uint32)[order]
-        owner = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
-        held, start = np.unique(part[order], return_index=True)
-        cuts = [*start.tolist(), len(grams)]
+        part = part[order]
+        grams >>= np.uint64(32 - bits)
+        rest = grams.astype(np.uint32)
+        del grams
+        rest = rest[order]
+        owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order]
+        del order
+        start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        held, cuts = part[start], [*start.tolist(), len(part)]
         rows = [(p, number, rest[a:b].tobytes(), owner[a:b].tobytes()) for p, a, b in zip(held.tolist(), cuts[:-1], cuts[1:])]
-        rows.append((-1 - number % (1 << bits), number, sizes.tobytes(), np.array([_digest(s)[0] for s in sets], np.int64).tobytes()))
+        rows.append((-1 - number % (1 << bits), number, sizes.tobytes(), names.tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                                           ["part", "pack", "grams", "owners"])
 

@@ -7,6 +7,8 @@ import math
 import os
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -237,3 +239,17 @@ def test_row_without_an_id_links_two_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = jaccard_join.near_duplicate_components(spark, docs, 4, 85).where("doc_id IS NOT NULL").collect()
     assert {(r["doc_id"], r["component_id"]) for r in got} == {(1, 1), (2, 1)}
+
+
+def test_packing_ngrams_holds_no_second_copy(monkeypatch):
+    numbers = np.random.default_rng(1)
+    monkeypatch.setattr(jaccard_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    monkeypatch.setattr(jaccard_join, "blocks", lambda column: [(0, None, None)] * 2000)
+    # n-grams made up for the test
+    monkeypatch.setattr(jaccard_join, "shingle_sets", lambda *_: [np.unique(numbers.integers(0, 1 << 64, 500, np.uint64))])
+    tracemalloc.start()
+    pack, = jaccard_join._packed(iter([pa.record_batch({"text": ["x"]})]), 4, 6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(r["grams"]) for r in pack.to_pylist() if r["part"] >= 0) == 4 * 1_000_000
+    assert peak < 55 * 1_000_000  # bytes per n-gram
