@@ -20,6 +20,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,33 @@ def merge_bytes(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in piece if p is not None]
 
 
+class KnownIds:
+    """Ids of pre-tokens by their hash, in sorted arrays: some 30 bytes for each, and found for a whole block at once."""
+
+    def __init__(self):
+        self.keys, self.pool = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.lengths = np.zeros((2, 0), np.int64)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Indexes of the keys whose ids aren't known."""
+        if not len(self.keys):
+            return np.arange(len(keys))
+        return np.flatnonzero(self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys)
+
+    def add(self, keys: np.ndarray, ids: list[list[int]]) -> None:
+        """Remember the ids of new keys, which are in ascending order."""
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, len(self.pool) + np.cumsum(lengths) - lengths)
+        self.keys, self.lengths = np.insert(self.keys, at, keys), np.insert(self.lengths, at, lengths)
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of known keys start in ``pool``, and how many there are."""
+        at = np.searchsorted(self.keys, keys)
+        return self.starts[at], self.lengths[at]
+
+
 class PerfectHash:
     """Minimal perfect hash of 64-bit keys: ``n`` keys fill ``n`` slots.
 
@@ -161,7 +189,7 @@ class ByteBpe:
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.token_start, self.token_length = np.zeros((2, int(self.whole_ids.max()) + 1), np.int64)
         self.token_start[self.whole_ids], self.token_length[self.whole_ids] = ends - lengths, lengths
-        self.merged: dict[int, list[int]] = {}
+        self.merged = KnownIds()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's offsets in them."""
@@ -170,23 +198,15 @@ class ByteBpe:
         keys, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         found = self.whole.find(keys)
         missing = np.flatnonzero(found < 0)
-        raw, merged = data.tobytes(), []
-        if len(self.merged) > REMEMBERED:
-            self.merged.clear()
-        for key, s, e in zip(keys[missing].tolist(), starts[sample[missing]].tolist(), ends[sample[missing]].tolist()):
-            ids = self.merged.get(key)
-            if ids is None:
-                ids = self.merged[key] = merge_bytes(raw[s:e], self.ranks)
-            merged.append(ids)
-        # One pool of ids: first those of whole pre-tokens, then the merged ones.
-        lengths = np.ones(len(keys), np.int64)
-        lengths[missing] = [len(x) for x in merged]
-        pool_start = np.cumsum(lengths) - lengths
-        pool = np.zeros(int(lengths.sum()), np.uint32)
-        pool[pool_start[found >= 0]] = self.whole_ids[found[found >= 0]]
-        if merged:
-            pool[gather(np.arange(len(pool)), pool_start[missing], lengths[missing])] = [i for x in merged for i in x]
-        ids = gather(pool, pool_start[which], lengths[which])
+        if len(self.merged.keys) > REMEMBERED:
+            self.merged = KnownIds()
+        if len(new := missing[self.merged.missing(keys[missing])]):
+            raw = data.tobytes()
+            self.merged.add(keys[new], [merge_bytes(raw[a:b], self.ranks) for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
+        # One pool of ids: first those of merged pre-tokens, then those of whole ones.
+        lengths, pool_start = np.ones(len(keys), np.int64), len(self.merged.pool) + found
+        pool_start[missing], lengths[missing] = self.merged.find(keys[missing])
+        ids = gather(np.concatenate([self.merged.pool, self.whole_ids.astype(np.uint32)]), pool_start[which], lengths[which])
         upto = np.concatenate([[0], np.cumsum(lengths[which])])
         return ids, upto[np.searchsorted(starts, offsets)]
 
