@@ -21,7 +21,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapload.fs import run_folder
-from snapload.llm.byte_bpe import pretoken_starts
+from snapload.llm.byte_bpe import REMEMBERED, KnownIds, pretoken_starts
 from snapload.llm.spans import blocks, gather, span_hashes
 from snapload.sources.tables import read_table
 
@@ -41,8 +41,6 @@ MAGIC = b"TOKENS01"
 SAMPLE, DOCUMENTS_AT_ONCE = 256, 4096
 #: Ids read at once, unless a single document has more.
 IDS_AT_ONCE = 1 << 20
-#: Pre-tokens whose ids a task remembers.
-REMEMBERED = 1_000_000
 
 
 class EliasFano:
@@ -170,24 +168,21 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 65536 else 4
-        self.known: dict[int, list[int]] = {}
+        self.known = KnownIds()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's offsets in them."""
         starts = pretoken_starts(data, offsets)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         keys, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        names, raw = keys.tolist(), data.tobytes()
-        new = [i for i, k in enumerate(names) if k not in self.known]
-        texts = [raw[starts[s]:ends[s]].decode() for s in sample[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[names[i]] = found.ids
-        found = [self.known[k] for k in names]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        ids = gather(pool, (np.cumsum(lengths) - lengths)[which], lengths[which])
+        if len(self.known.keys) > REMEMBERED:
+            self.known = KnownIds()
+        if len(new := self.known.missing(keys)):
+            raw = data.tobytes()
+            texts = [raw[a:b].decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())]
+            self.known.add(keys[new], [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        at, lengths = self.known.find(keys)
+        ids = gather(self.known.pool, at[which], lengths[which])
         return ids, np.concatenate([[0], np.cumsum(lengths[which])])[np.searchsorted(starts, offsets)]
 
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from snapload.llm import importance_resampling, token_files, vector_codes
-from snapload.llm.spans import BLOCK, blocks
+from snapload.llm import byte_bpe, importance_resampling, token_files, vector_codes
+from snapload.llm.spans import BLOCK, blocks, utf8
 
 rnd = random.Random(11)
 DOCS = "doc_id long, text string, score string"
@@ -143,3 +143,19 @@ def test_token_files_give_every_document_back(spark, tmp_path):
     assert {(r["start"], r["ids_crc32"]) for r in sums} == {(r["start"], crc32(np.array(r["tokens"], "<u4"))) for r in got}
     token_files.write_token_files(spark, docs.limit(0), str(tmp_path / "none"), vocabulary)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("remembered", [1_000_000, 50])
+def test_known_ids_take_little_memory(monkeypatch, remembered):
+    # Made-up pre-tokens, most of them different, so that nearly all are merged and remembered.
+    some = [" ".join(f"w{rnd.randint(0, 10**6)}xq" for _ in range(200)) for _ in range(20)]
+    data, offsets = utf8(pa.array(some))
+    plain = Tokenizer.from_str(token_files.read_vocabulary())
+    want = [i for text in some for i in plain.encode(text, add_special_tokens=False).ids]
+    for module, encoder, known in ((token_files, token_files.Encoder(token_files.read_vocabulary()), "known"),
+                                   (byte_bpe, byte_bpe.ByteBpe(byte_bpe.read_ranks()), "merged")):
+        monkeypatch.setattr(module, "REMEMBERED", remembered)
+        for _ in range(2):
+            assert encoder.encode(data, offsets)[0].tolist() == want
+        held = getattr(encoder, known)
+        assert sum(x.nbytes for x in vars(held).values()) < 60 * len(held.keys)
