@@ -20,6 +20,9 @@ instead of duplicating it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,13 +68,11 @@ def ingest_batch(spark: SparkSession, specs: list[FeedSpec], notices: DataFrame,
     earlier = before.where(F.col("n").isNull() | F.col("file_name").isin(list(listed))).collect()
     listed |= {r["file_name"] for r in earlier if r["n"] is None}
     listed -= {r["file_name"] for r in earlier if r["n"] is not None}
-    log_rows = []
-    for spec in specs:
-        if spec.fields is None:
-            continue
+
+    def load(spec: FeedSpec) -> list[tuple]:
         mine = sorted(n for n in listed if _match([spec], n))
         if not mine:
-            continue
+            return []
         table = f"{out}/tables/{spec.feed}/batch={batch_id:012d}"
         # The listed size may be from the start of an upload, so every file that is there is opened.
         there = {n: p for n in mine if exists(spark, p := f"{landing_root.rstrip('/')}/{directory}/{n}")}
@@ -85,8 +86,13 @@ def ingest_batch(spark: SparkSession, specs: list[FeedSpec], notices: DataFrame,
                 r["file_name"]: r["n"]
                 for r in spark.read.parquet(table).groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()
             }
-        for name in mine:
-            log_rows.append((spec.feed, name, int(counts.get(name, 0)) if name in there else None))
+        return [(spec.feed, name, int(counts.get(name, 0)) if name in there else None) for name in mine]
+
+    # Feeds load side by side, as jobs of the query's own group, so that stopping the query stops them too.
+    known = [s for s in specs if s.fields is not None]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loads = [pool.submit(inheritable_thread_target(spark)(load), spec) for spec in known]
+        log_rows = [row for done in loads for row in done.result()]
     if log_rows:
         spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{out}/files/batch={batch_id:012d}"
