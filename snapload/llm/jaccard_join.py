@@ -42,7 +42,7 @@ from snapload.sources.tables import read_table
 #: An n-gram in so many texts is frequent.
 FREQUENT = 1000
 #: N-grams that a task packs at once, and that meet in a task to be counted.
-PACKED, COUNTED = 1 << 22, 1 << 22
+PACKED, COUNTED = 1 << 20, 1 << 21
 #: Other sets that each set of a large group is compared with per round.
 CENTRES = 16
 #: Signatures that a set names beside each of its signatures, so that two sets meet under the first common one.
@@ -149,7 +149,7 @@ def _shared_grams(part: pa.Table) -> pa.Table:
                          "texts": pa.nulls(len(packs), pa.binary()), "owners": pa.array(owners, pa.binary())})
     rest = np.frombuffer(b"".join(grams), np.uint32)
     owner = np.frombuffer(b"".join(owners), np.uint16)
-    row = np.repeat(np.arange(len(packs)), [len(o) // 2 for o in owners])
+    row = np.repeat(np.arange(len(packs), dtype=np.int32), [len(o) // 2 for o in owners])
     order = np.argsort(rest, kind="stable")
     new = np.flatnonzero(np.concatenate([[True], rest[order][1:] != rest[order][:-1]]))
     texts = np.empty(len(rest), np.int32)

@@ -253,3 +253,17 @@ def test_packing_ngrams_holds_no_second_copy(monkeypatch):
     tracemalloc.stop()
     assert sum(len(r["grams"]) for r in pack.to_pylist() if r["part"] >= 0) == 4 * 1_000_000
     assert peak < 55 * 1_000_000  # bytes per n-gram
+
+
+def test_ngrams_are_packed_and_counted_in_bounded_memory(monkeypatch):
+    numbers = np.random.default_rng(1)
+    monkeypatch.setattr(jaccard_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    monkeypatch.setattr(jaccard_join, "blocks", lambda column: [(0, None, None)] * 1000)
+    # n-grams made up for the test
+    monkeypatch.setattr(jaccard_join, "shingle_sets", lambda *_: [np.unique(numbers.integers(0, 1 << 64, 5000, np.uint64))])
+    tracemalloc.start()
+    packs = sum(1 for _ in jaccard_join._packed(iter([pa.record_batch({"text": ["x"]})]), 4, 6))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packs == 5 and peak < 100 * 1_000_000
+    assert jaccard_join.COUNTED <= 1 << 21
