@@ -228,6 +228,13 @@ def _enough(common: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (a + b - common)
 
 
+def _in_parts(placed: DataFrame, parts: DataFrame) -> DataFrame:
+    """(sig, set, part) with the sets' components in ``parts``, each looked up once, not under every signature."""
+    sets = placed.groupBy("set").agg(F.collect_list("sig").alias("sigs"))
+    return sets.join(parts, sets["set"] == parts["node"], "left").select(
+        F.explode("sigs").alias("sig"), "set", F.coalesce("component", "set").alias("part"))
+
+
 def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80,
                               frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
@@ -316,7 +323,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, width: int =
         new = linked(largest.join(centre, "sig").where("part != part_a").select("a", F.col("set").alias("b")).distinct(), f"star{i}")
         links = links.unionByName(new)
         parts = stored(edge_components(spark, links), f"parts{i}")
-        placed = placed.join(parts, placed["set"] == parts["node"], "left").select("sig", "set", F.coalesce("component", "set").alias("part"))
+        placed = _in_parts(placed, parts)
         open_ = placed.groupBy("sig").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("sig")
         placed = stored(placed.join(open_, "sig"), f"open{i}")
         drop_intermediate(spark, folder, f"open{i - 1}" if i else "members", f"parts{i}")

@@ -267,3 +267,12 @@ def test_ngrams_are_packed_and_counted_in_bounded_memory(monkeypatch):
     tracemalloc.stop()
     assert packs == 5 and peak < 100 * 1_000_000
     assert jaccard_join.COUNTED <= 1 << 21
+
+
+def test_components_are_looked_up_once_per_set(spark):
+    placed = spark.createDataFrame([(s, n, n) for n in (1, 2, 3) for s in range(5)], "sig long, set long, part long")
+    parts = spark.createDataFrame([(2, 1)], "node long, component long")
+    got = jaccard_join._in_parts(placed, parts)
+    assert {tuple(r) for r in got.collect()} == {(s, n, 1 if n == 2 else n) for n in (1, 2, 3) for s in range(5)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join LeftOuter") < plan.index("collect_list")
